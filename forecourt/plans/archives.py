@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import cleaning, summary
 from forecourt.plans.listings import CLEANED_STAGE, SUMMARY_STAGE, raw_listings
-from forecourt.schemas import CLEAN_COLUMNS, NUMBER_FIELDS
+from forecourt.schemas import CLEAN_COLUMNS
 from forecourt.sources import archive_lines, archive_manifest, read_stage, read_table, replace_stage, split_feed_lines, write_stage
 from forecourt.sources.archives import archive_data_lines
 from forecourt.workspace import new_job_dir
@@ -148,17 +148,36 @@ def incremental_stock_summary_job(spark: SparkSession, data_dir: str, out_dir: s
     return read_stage(spark, summary_path)
 
 
-__all__ = [
-    "NUMBER_FIELDS",
-    "apply_batch_to_summary",
-    "archive_feed_fields",
-    "archive_manifest_job",
-    "clean_from_archives_job",
-    "extract_archives",
-    "extract_archives_job",
-    "incremental_stock_summary_job",
-    "merge_archive_batch_job",
-    "merge_into_cleaned",
-    "summary_from_totals",
-    "summary",
-]
+
+def refresh_all_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """End-to-end refresh; returns the quotes of all pending requests.
+
+    New archives are merged into the cleaned main feed; the model is trained
+    and every cleaned listing scored; the stock summary is rewritten; the
+    scored listings are published over the serving table (which starts as
+    ``cars_served``) unless a NULL or repeated VIN refuses the publish; and the
+    requests are quoted against the serving table as it then stands.
+    """
+    from forecourt.operators.quotes import quote_requests
+    from forecourt.operators.serving import to_serving_rows
+    from forecourt.plans.serving import SERVING_STAGE, FolderServingTable, KeyViolationError, conform, served
+    from forecourt.plans.quotes import requests
+    from forecourt.plans.training import train_and_score
+
+    out = out_dir or new_job_dir(spark, "refresh_all")
+    cleaned_path = posixpath.join(out, CLEANED_STAGE)
+    write_stage(cleaning.clean_listings(raw_listings(spark, data_dir)), cleaned_path)
+    cleaned = merge_into_cleaned(spark, cleaned_path, archive_feed_fields(archives(spark, data_dir)))
+    run = train_and_score(cleaned, out)
+    write_stage(summary.stock_summary(cleaned), posixpath.join(out, SUMMARY_STAGE))
+
+    table = FolderServingTable(spark, posixpath.join(out, SERVING_STAGE))
+    write_stage(conform(served(spark, data_dir)), table.path)
+    try:
+        table.replace(to_serving_rows(read_stage(spark, run.scored_path)))
+    except KeyViolationError as refused:
+        log.warning("%s", refused)
+
+    quotes_path = posixpath.join(out, "quotes")
+    write_stage(quote_requests(requests(spark, data_dir), table.read()), quotes_path)
+    return read_stage(spark, quotes_path)

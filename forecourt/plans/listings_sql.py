@@ -103,3 +103,17 @@ WHERE vin IS NOT NULL AND vin <> ''
 GROUP BY vin
 HAVING count(*) >= 2
 """
+
+FEATURE_TABLE_SQL = f"""
+SELECT vin, [mileage, msrp, CAST(days_on_market AS DOUBLE)] AS features, ask_price AS label
+FROM ({CLEAN_LISTINGS_SQL}) AS cleaned
+WHERE days_on_market IS NOT NULL
+"""
+
+# Publishing keeps every cleaned VIN, so the key check can be stated over the cleaned rows.
+KEY_VIOLATIONS_SQL = f"""
+SELECT vin, count(*) AS rows
+FROM ({CLEAN_LISTINGS_SQL}) AS cleaned
+GROUP BY vin
+HAVING vin IS NULL OR count(*) > 1
+"""

@@ -182,3 +182,30 @@ def model_roundtrip_job(spark: SparkSession, data_dir: str, out_dir: str | None
         "vin", "original", "reloaded",
         F.col("original").eqNullSafe(F.col("reloaded")).alias("equal"),
     )
+
+
+def transform(spark: SparkSession, raw: DataFrame, out_dir: str, seed: int = model.SEED) -> TrainingRun:
+    """The whole transform stage over raw feed rows: clean, train and score, summarise.
+
+    Writes ``stage1/cleaned_listings``, ``stage2/scored_listings``,
+    ``stage2/price_model`` and ``stage3/stock_summary`` under ``out_dir``.
+    """
+    from forecourt.operators.summary import stock_summary
+    from forecourt.plans.listings import SUMMARY_STAGE
+
+    cleaned_path = posixpath.join(out_dir, CLEANED_STAGE)
+    write_stage(cleaning.clean_listings(raw), cleaned_path)
+    cleaned = read_stage(spark, cleaned_path)
+    run = train_and_score(cleaned, out_dir, seed=seed)
+    run.cleaned_path = cleaned_path
+    write_stage(stock_summary(cleaned), posixpath.join(out_dir, SUMMARY_STAGE))
+    return run
+
+
+def transform_run_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the transform stage on the listing table; return the stock summary it wrote."""
+    from forecourt.plans.listings import SUMMARY_STAGE
+
+    out = out_dir or new_job_dir(spark, "transform_run")
+    transform(spark, raw_listings(spark, data_dir), out)
+    return read_stage(spark, posixpath.join(out, SUMMARY_STAGE))

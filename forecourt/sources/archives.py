@@ -56,7 +56,7 @@ def archive_lines(
     """
     target = min_partitions or archives.sparkSession.sparkContext.defaultParallelism
     source = archives.select(F.col(name_col).alias("archive_name"), F.col(content_col).alias("content"))
-    if source.rdd.getNumPartitions() < target:
+    if source.isStreaming or source.rdd.getNumPartitions() < target:
         source = source.repartition(target, "archive_name")
 
     lines_per_batch = _LINES_PER_BATCH
