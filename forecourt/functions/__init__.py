@@ -5,6 +5,7 @@ from forecourt.functions.money import format_money
 from forecourt.functions.numbers import (
     empty_as_null,
     finite_decimal,
+    is_number_text,
     parse_decimal,
     strip_space,
     whole_number,
@@ -14,6 +15,7 @@ __all__ = [
     "empty_as_null",
     "finite_decimal",
     "format_money",
+    "is_number_text",
     "parse_decimal",
     "parse_listing_date",
     "strip_space",

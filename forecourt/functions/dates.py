@@ -20,7 +20,9 @@ DATE_TEXT_PATTERN = (
 def parse_listing_date(col) -> Column:
     """Date text to DATE; NULL for any other text, impossible days and NULL.
 
-    Works the same whether or not the session runs in ANSI mode.
+    Text that does not match gives an empty day part, which ``try_to_date``
+    turns into NULL; the result is the same whether or not the session runs in
+    ANSI mode.
     """
     day_part = F.regexp_extract(as_column(col), DATE_TEXT_PATTERN, 1)
-    return F.when(day_part != F.lit(""), F.try_to_date(day_part, "yyyy-M-d"))
+    return F.try_to_date(day_part, "yyyy-M-d")

@@ -18,7 +18,8 @@ WHOLE_PATTERN = r"^[+-]?[0-9]+([.]0*)?$"
 # The one spelling of not-a-number that feeds use for an unknown price.
 NAN_TEXT = "NaN"
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from both ends of form and feed fields.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def empty_as_null(col) -> Column:
@@ -29,7 +30,13 @@ def empty_as_null(col) -> Column:
 
 def strip_space(col) -> Column:
     """Remove white space (spaces, tabs, line ends) from both ends."""
-    return F.regexp_replace(as_column(col), _EDGE_SPACE, "")
+    return F.btrim(as_column(col), F.lit(WHITE_SPACE))
+
+
+def is_number_text(col) -> Column:
+    """True when the text, trimmed, is a plain decimal number: exactly the text
+    :func:`parse_decimal` turns into a number that is neither NULL nor NaN."""
+    return strip_space(col).rlike(DECIMAL_PATTERN)
 
 
 def parse_decimal(col) -> Column:
@@ -40,8 +47,8 @@ def parse_decimal(col) -> Column:
     """
     text = strip_space(col)
     return (
-        F.when(text == F.lit(NAN_TEXT), F.lit(float("nan")))
-        .when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+        F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+        .when(text == F.lit(NAN_TEXT), F.lit(float("nan")))
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions import empty_as_null, parse_decimal, parse_listing_date
+from forecourt.functions import empty_as_null, is_number_text, parse_decimal, parse_listing_date
 from forecourt.schemas import CLEAN_COLUMNS, LISTING_FIELDS, NUMBER_FIELDS, TEXT_FIELDS
 
 
@@ -107,10 +107,23 @@ def keep_winners(df: DataFrame, key: str = "vin") -> DataFrame:
     )
 
 
+def complete_number_text(raw: DataFrame, cols=tuple(NUMBER_FIELDS)) -> DataFrame:
+    """Raw text rows whose ``cols`` all hold plain decimal numbers.
+
+    Equivalent to typing and then :func:`drop_incomplete`, but decided on the
+    text, so the filter that Catalyst pushes into the scan stays a cheap
+    pattern test instead of a second copy of the number parsing.
+    """
+    condition = None
+    for c in cols:
+        ok = is_number_text(F.col(c))
+        condition = ok if condition is None else condition & ok
+    return raw.filter(condition)
+
+
 def prepare_listings(raw: DataFrame) -> DataFrame:
     """Raw text rows to typed, complete, date-parsed rows (before choosing winners)."""
-    typed = type_raw_listings(raw)
-    complete = drop_incomplete(typed)
+    complete = type_raw_listings(complete_number_text(raw))
     return complete.select(
         "vin", "stock_num",
         parse_listing_date("first_seen").alias("first_seen"),
@@ -142,10 +155,7 @@ def missing_number_fields(raw: DataFrame) -> DataFrame:
     All raw columns are kept exactly as stored; ``missing`` lists the failed
     fields joined by ',' in the order msrp, ask_price, mileage.
     """
-    checks = []
-    for c in NUMBER_FIELDS:
-        value = parse_decimal(F.col(c))
-        checks.append(F.when(value.isNull() | F.isnan(value), F.lit(c)))
+    checks = [F.when(~F.coalesce(is_number_text(F.col(c)), F.lit(False)), F.lit(c)) for c in NUMBER_FIELDS]
     missing = F.concat_ws(",", *checks)
     return raw.withColumn("missing", missing).filter(F.col("missing") != F.lit(""))
 

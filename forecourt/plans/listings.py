@@ -32,7 +32,7 @@ def type_raw_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_incomplete_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed raw rows whose msrp, ask_price and mileage are all present numbers."""
-    return cleaning.drop_incomplete(cleaning.type_raw_listings(raw_listings(spark, data_dir)))
+    return cleaning.type_raw_listings(cleaning.complete_number_text(raw_listings(spark, data_dir)))
 
 
 def listing_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
