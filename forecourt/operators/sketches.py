@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Sketch accuracy for percentile_approx: the rank error is at most n / ACCURACY.
-QUANTILE_ACCURACY = 10_000
+# Sketch accuracy for percentile_approx: the rank error is at most n / ACCURACY (0.1% of n).
+QUANTILE_ACCURACY = 1_000
 # Relative standard deviation of HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
 
