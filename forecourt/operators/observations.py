@@ -69,13 +69,19 @@ def price_change_events(obs: DataFrame) -> DataFrame:
 def heavy_hitter_dealers(obs: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Dealers holding at least ``min_share`` of all distinct observations, with their counts.
 
-    Counting distinct (dealer_id, obs_id) pairs is two partial aggregates; the
-    total is a scalar subquery over the per-dealer counts, so no step gathers
-    observations in one task. The counts are exact, which meets any error bound.
+    Counting distinct (dealer_id, obs_id) pairs is two partial aggregates, so a
+    dealer sending a large share of the crawl is reduced in every task. The
+    total is a window sum over the per-dealer counts: one row per dealer meets
+    in one task, never the observations, and the input is read once. The
+    counts are exact, which meets any error bound.
     """
     per_dealer = (
         obs.select("dealer_id", "obs_id").distinct()
         .groupBy("dealer_id").agg(F.count(F.lit(1)).alias("observations_est"))
     )
-    total = per_dealer.agg(F.sum("observations_est")).scalar()
-    return per_dealer.filter(F.col("observations_est") >= F.lit(min_share) * total)
+    total = F.sum("observations_est").over(Window.partitionBy())
+    return (
+        per_dealer.withColumn("_total", total)
+        .filter(F.col("observations_est") >= F.lit(min_share) * F.col("_total"))
+        .select("dealer_id", "observations_est")
+    )
