@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import empty_as_null, is_number_text, parse_decimal, parse_listing_date
-from forecourt.schemas import CLEAN_COLUMNS, LISTING_FIELDS, NUMBER_FIELDS, TEXT_FIELDS
+from forecourt.schemas import CLEAN_COLUMNS, NUMBER_FIELDS, TEXT_FIELDS
 
 
 def type_raw_listings(raw: DataFrame, keep=()) -> DataFrame:
@@ -159,18 +159,3 @@ def missing_number_fields(raw: DataFrame) -> DataFrame:
     missing = F.concat_ws(",", *checks)
     return raw.withColumn("missing", missing).filter(F.col("missing") != F.lit(""))
 
-
-__all__ = [
-    "LISTING_FIELDS",
-    "clean_listings",
-    "days_between",
-    "drop_incomplete",
-    "keep_winners",
-    "listing_dates",
-    "merge_listings",
-    "missing_number_fields",
-    "prepare_listings",
-    "type_raw_listings",
-    "winner_key",
-    "with_listing_dates",
-]

@@ -52,17 +52,37 @@ def price_change_events(obs: DataFrame) -> DataFrame:
     Observations of a vin are ordered by seen_at then obs_id, so late arrivals
     take their place by when they were seen. Copies sit next to each other in
     that order with equal prices, so they never produce a change of their own.
+
+    A vehicle's history is split by crawl day, so one vin with a huge history
+    is spread over as many tasks as it has days: the previous price comes from
+    the same day when there is one, else from a per-(vin, day) summary of each
+    day's last price, ordered by day within the vin (one row per day).
     """
-    order = Window.partitionBy("vin").orderBy("seen_at", "obs_id")
-    priced = obs.filter(F.col("vin").isNotNull() & F.col("ask_price").isNotNull())
-    steps = priced.select("vin", "obs_id", "seen_at", "ask_price", F.lag("ask_price").over(order).alias("old_price"))
-    return steps.filter(F.col("old_price").isNotNull() & (F.col("ask_price") != F.col("old_price"))).select(
-        "vin",
-        "obs_id",
-        "seen_at",
-        "old_price",
-        F.col("ask_price").alias("new_price"),
-        (F.col("ask_price") - F.col("old_price")).alias("change"),
+    priced = obs.filter(F.col("vin").isNotNull() & F.col("ask_price").isNotNull()).select(
+        "vin", "obs_id", "seen_at", "ask_price", F.to_date("seen_at").alias("_day")
+    )
+    in_day = Window.partitionBy("vin", "_day").orderBy("seen_at", "obs_id")
+    steps = priced.select(
+        "*",
+        F.lag("ask_price").over(in_day).alias("_prev_in_day"),
+        F.row_number().over(in_day).alias("_pos"),
+    )
+    day_last = priced.groupBy("vin", "_day").agg(F.max(F.struct("seen_at", "obs_id", "ask_price")).alias("_last"))
+    by_day = Window.partitionBy("vin").orderBy("_day")
+    day_before = day_last.select("vin", "_day", F.lag("_last.ask_price").over(by_day).alias("_prev_day"))
+    joined = steps.join(day_before, ["vin", "_day"], "left")
+    old = F.when(F.col("_pos") == 1, F.col("_prev_day")).otherwise(F.col("_prev_in_day"))
+    return (
+        joined.withColumn("old_price", old)
+        .filter(F.col("old_price").isNotNull() & (F.col("ask_price") != F.col("old_price")))
+        .select(
+            "vin",
+            "obs_id",
+            "seen_at",
+            "old_price",
+            F.col("ask_price").alias("new_price"),
+            (F.col("ask_price") - F.col("old_price")).alias("change"),
+        )
     )
 
 

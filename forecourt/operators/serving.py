@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions import finite_decimal, format_money, strip_space, whole_number
-from forecourt.schemas import REQUEST_FIELDS, SERVING_COLUMNS, SERVING_NAMES, SERVING_SCHEMA
+from forecourt.functions import finite_decimal, format_money, whole_number
+from forecourt.schemas import REQUEST_FIELDS, SERVING_NAMES, SERVING_SCHEMA
 
 # Columns compared when deciding whether a published row changed.
 COMPARED_COLUMNS = ["stocknum", "firstseen", "lastseen", "msrp", "price", "mileage", "days_on_market"]
@@ -119,17 +119,3 @@ def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: str = "vin") ->
 def quarantine_null_keys(df: DataFrame, key: str = "vin") -> DataFrame:
     return df.filter(F.col(key).isNull())
 
-
-__all__ = [
-    "COMPARED_COLUMNS",
-    "SERVING_COLUMNS",
-    "price_gaps",
-    "quarantine_null_keys",
-    "serving_candidates",
-    "serving_changes",
-    "strip_space",
-    "to_serving_rows",
-    "upsert_by_key",
-    "validate_requests",
-    "whole_miles",
-]

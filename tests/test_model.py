@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators import cleaning, model
+from forecourt.operators import model
 from forecourt.plans import quotes, serving, training
 from forecourt.plans.listings import raw_listings
 
@@ -90,3 +90,14 @@ def test_rescore_served_changes_only_predictions(spark, sf001, run):
 def test_train_and_score_writes_model_and_scored_stage(run):
     assert os.path.isdir(run.model_path.replace("file:", ""))
     assert os.path.isdir(run.scored_path.replace("file:", ""))
+
+
+def test_rmse_agrees_with_regression_evaluator(spark, sf001, run):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    held_out = training.fit_forest_job(spark, sf001)
+    evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
+    metrics = training.evaluate_rmse_job(spark, sf001).first()
+    assert metrics["rmse"] == pytest.approx(evaluator.evaluate(held_out), rel=1e-9)
+    assert metrics["n_test"] == held_out.count()
+    assert metrics["rmse"] == pytest.approx(run.metrics["rmse"], rel=1e-9)

@@ -66,3 +66,27 @@ def test_heavy_hitters_include_every_dealer_above_one_percent(spark, sf001):
     got = {r["dealer_id"]: r["observations_est"] for r in observations.heavy_hitter_dealers_job(spark, sf001).collect()}
     assert {d for d, c in counts.items() if c >= 0.01 * total} <= set(got)
     assert all(counts[d] >= 0.009 * total and abs(c - counts[d]) <= 0.001 * total for d, c in got.items())
+
+
+def test_price_changes_across_days_and_copies(spark):
+    import datetime
+
+    from forecourt.operators.observations import price_change_events
+
+    t = datetime.datetime
+    # Made-up crawl observations: a vehicle seen over three days, with a copy and a late arrival.
+    rows = [
+        (1, "V", 1, "S", t(2021, 1, 1, 9), t(2021, 1, 1, 9), 100.0, 1.0, 2.0),
+        (2, "V", 1, "S", t(2021, 1, 1, 18), t(2021, 1, 1, 18), 90.0, 1.0, 2.0),
+        (2, "V", 1, "S", t(2021, 1, 1, 18), t(2021, 1, 1, 18), 90.0, 1.0, 2.0),
+        (3, "V", 1, "S", t(2021, 1, 3, 8), t(2021, 1, 3, 8), 90.0, 1.0, 2.0),
+        (4, "V", 1, "S", t(2021, 1, 3, 9), t(2021, 1, 3, 9), 80.0, 1.0, 2.0),
+        (5, "V", 1, "S", t(2021, 1, 2, 12), t(2021, 1, 9, 12), 95.0, 1.0, 2.0),
+        (6, "W", 1, "S", t(2021, 1, 2, 12), t(2021, 1, 2, 12), None, 1.0, 2.0),
+        (7, "W", 1, "S", t(2021, 1, 4, 12), t(2021, 1, 4, 12), 50.0, 1.0, 2.0),
+    ]
+    schema = ("obs_id long, vin string, dealer_id long, stock_num string, seen_at timestamp_ntz, "
+              "received_at timestamp_ntz, ask_price double, mileage double, msrp double")
+    got = sorted((r["obs_id"], r["old_price"], r["new_price"])
+                 for r in price_change_events(spark.createDataFrame(rows, schema)).collect())
+    assert got == [(2, 100.0, 90.0), (3, 95.0, 90.0), (4, 90.0, 80.0), (5, 90.0, 95.0)]
