@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from forecourt.operators import model, serving, summary
 from forecourt.plans.training import latest_training
 from forecourt.schemas import SERVING_COLUMNS, SERVING_JDBC_COLUMN_TYPES, SERVING_SCHEMA
-from forecourt.sources import path_exists, read_stage, read_table, write_stage
+from forecourt.sources import path_exists, read_stage, read_table, replace_stage, write_stage
+from forecourt.sources.stage import reads_from
 from forecourt.workspace import new_job_dir
 
 log = logging.getLogger(__name__)
@@ -67,12 +68,19 @@ class FolderServingTable:
         return read_stage(self.spark, self.path)
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace all rows after the key check; returns the number of rows published."""
+        """Replace all rows after the key check; returns the number of rows published.
+
+        Rows computed from this very table (a re-scoring, say) are checkpointed
+        first, so the overwrite never deletes its own input.
+        """
         self.ensure()
         check_keys(rows)
         count = summary.row_count(rows)
         log.info("publishing %d serving rows to %s", count, self.path)
-        write_stage(conform(rows), self.path)
+        if reads_from(rows, self.path):
+            replace_stage(conform(rows), self.path)
+        else:
+            write_stage(conform(rows), self.path)
         return count
 
 

@@ -77,7 +77,11 @@ def archive_lines(
         buf = tuple([] for _ in cols)
         for pdf in batches:
             for archive_name, content in zip(pdf["archive_name"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                try:
+                    zf = zipfile.ZipFile(io.BytesIO(content))
+                except zipfile.BadZipFile as bad:
+                    raise ValueError(f"archive {archive_name!r} is not a readable ZIP file") from bad
+                with zf:
                     for info in zf.infolist():
                         if info.is_dir() or not info.filename.lower().endswith(".csv"):
                             continue

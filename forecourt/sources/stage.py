@@ -1,5 +1,7 @@
 """Stage outputs: folders of Parquet files that each run replaces whole."""
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,9 +16,30 @@ def replace_stage(df: DataFrame, path: str) -> None:
     The rows are first checkpointed to the session's checkpoint folder, which
     cuts the lineage back to ``path`` so the overwrite cannot delete its own input.
     """
+    from forecourt.workspace import checkpoint_base
+
+    checkpoint_base(df.sparkSession)
     write_stage(df.checkpoint(eager=True), path)
 
 
+def _location(uri: str) -> tuple:
+    parsed = urlparse(uri)
+    return (parsed.scheme or "file", parsed.netloc, parsed.path.rstrip("/"))
+
+
+def reads_from(df: DataFrame, path: str) -> bool:
+    """Whether any file ``df`` reads lies under ``path`` (from the plan's file listing)."""
+    jvm = df.sparkSession.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    scheme, netloc, root = _location(fs.makeQualified(hpath).toString())
+    for f in df.inputFiles():
+        f_scheme, f_netloc, f_path = _location(f)
+        if f_scheme == scheme and f_netloc == netloc and f_path.startswith(root + "/"):
+            return True
+    return False
+
+
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
     """Read a stage folder with the schema stored in its files."""
     return spark.read.parquet(path)

@@ -1,8 +1,9 @@
 """Where jobs keep their outputs when the caller names no folder.
 
 On a cluster the only safe place is shared storage, so the base folder is the
-session's ``spark.checkpoint.dir``. A local session without that setting gets a
-fresh temporary folder, which is also set as its checkpoint folder.
+session's ``spark.checkpoint.dir`` (or the checkpoint folder already set on its
+SparkContext). Only a local-mode session with neither gets a fresh temporary
+folder, which then also becomes its checkpoint folder.
 """
 
 from __future__ import annotations
@@ -35,9 +36,8 @@ def checkpoint_base(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         base = tempfile.mkdtemp(prefix="forecourt-")
-        spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
-        return base
+        return posixpath.dirname(spark.sparkContext.getCheckpointDir().rstrip("/"))
 
 
 def new_job_dir(spark: SparkSession, name: str) -> str:

@@ -106,3 +106,12 @@ def test_read_archive_folder(spark, tmp_path):
     archives = read_archive_folder(spark, str(tmp_path))
     assert sorted(r["archive_name"] for r in archives.collect()) == ["a.zip", "b.zip"]
     assert extract_archives(archives).count() == len(python_lines(MEMBERS))
+
+
+def test_unreadable_archive_is_named(spark):
+    import pytest
+
+    # Made-up bytes that are not a ZIP file.
+    bad = spark.createDataFrame([("broken.zip", b"not a zip")], "archive_name string, content binary")
+    with pytest.raises(Exception, match="broken.zip"):
+        extract_archives(bad).collect()

@@ -68,3 +68,26 @@ def test_key_violations(spark):
     df = serving_rows(spark, [row("a"), row("A"), row("b"), row("b"), row(None), row(None)])
     got = {r["vin"]: r["rows"] for r in key_violations(df).collect()}
     assert got == {"b": 2, None: 2}
+
+
+def test_republish_rows_read_from_the_table_itself(spark, tmp_path):
+    table = serving.FolderServingTable(spark, str(tmp_path / "cars"))
+    table.replace(serving_rows(spark, [row("a", 1.0), row("b", 2.0)]))
+    rescored = table.read().withColumn("predicted_price", F.col("price") * 2)
+    assert table.replace(rescored) == 2
+    assert {r["vin"]: r["predicted_price"] for r in table.read().collect()} == {"a": 2.0, "b": 4.0}
+
+
+def test_stage_folder_is_replaced_whole(spark, tmp_path):
+    from forecourt.schemas import CLEAN_LISTING_SCHEMA
+    from forecourt.sources import read_stage, write_stage
+
+    path = str(tmp_path / "stage")
+    first = spark.createDataFrame([("a", "S", D, D, 1.0, 2.0, 3.0, 0)], CLEAN_LISTING_SCHEMA)
+    second = spark.createDataFrame([("b", None, None, D, 1.0, 2.0, 3.0, None)], CLEAN_LISTING_SCHEMA)
+    write_stage(first, path)
+    write_stage(second, path)
+    assert [r["vin"] for r in read_stage(spark, path).collect()] == ["b"]
+    write_stage(spark.createDataFrame([], CLEAN_LISTING_SCHEMA), path)
+    back = read_stage(spark, path)
+    assert back.count() == 0 and back.schema == CLEAN_LISTING_SCHEMA
