@@ -105,3 +105,30 @@ def heavy_hitter_dealers(obs: DataFrame, min_share: float = 0.01) -> DataFrame:
         .filter(F.col("observations_est") >= F.lit(min_share) * F.col("_total"))
         .select("dealer_id", "observations_est")
     )
+
+
+def price_drop_summary(obs: DataFrame) -> DataFrame:
+    """Per vehicle with an observed price: how its asking price moved over the crawl.
+
+    n_cuts and n_raises count the price changes of :func:`price_change_events`;
+    first_price and latest_price are the prices of its first and last priced
+    observations (by seen_at, then obs_id); total_change is latest minus first.
+    Both parts are per-vin aggregates with partial aggregation.
+    """
+    priced = obs.filter(F.col("vin").isNotNull() & F.col("ask_price").isNotNull())
+    ends = priced.groupBy("vin").agg(
+        F.min(F.struct("seen_at", "obs_id", "ask_price")).alias("_first"),
+        F.max(F.struct("seen_at", "obs_id", "ask_price")).alias("_last"),
+    )
+    moves = price_change_events(obs).groupBy("vin").agg(
+        F.count(F.when(F.col("change") < 0, True)).alias("n_cuts"),
+        F.count(F.when(F.col("change") > 0, True)).alias("n_raises"),
+    )
+    return ends.join(moves, "vin", "left").select(
+        "vin",
+        F.coalesce(F.col("n_cuts"), F.lit(0)).alias("n_cuts"),
+        F.coalesce(F.col("n_raises"), F.lit(0)).alias("n_raises"),
+        F.col("_first.ask_price").alias("first_price"),
+        F.col("_last.ask_price").alias("latest_price"),
+        (F.col("_last.ask_price") - F.col("_first.ask_price")).alias("total_change"),
+    )

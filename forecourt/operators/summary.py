@@ -78,3 +78,20 @@ def rmse(df: DataFrame, prediction: str, label: str) -> DataFrame:
         F.sqrt(F.avg(F.pow(F.col(prediction) - F.col(label), 2))).alias("rmse"),
         F.count(F.lit(1)).alias("n"),
     )
+
+
+def served_bias_by_stock(served: DataFrame) -> DataFrame:
+    """Per stock number (NULL as a group): how far stored predictions sit from asking prices.
+
+    Over served rows with both price and predicted_price: n, mean_gap (price
+    minus prediction; positive means listings ask more than predicted),
+    mean_abs_gap, and share_above, the share of rows priced above the prediction.
+    """
+    rows = served.filter(F.col("price").isNotNull() & F.col("predicted_price").isNotNull())
+    gap = F.col("price") - F.col("predicted_price")
+    return rows.groupBy(F.col("stocknum").alias("stock_num")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(gap).alias("mean_gap"),
+        F.avg(F.abs(gap)).alias("mean_abs_gap"),
+        F.avg(F.when(gap > 0, 1.0).otherwise(0.0)).alias("share_above"),
+    )

@@ -28,3 +28,8 @@ def price_change_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_dealers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.heavy_hitter_dealers(observations(spark, data_dir))
+
+
+def price_drop_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle: price cuts and raises seen by the crawl, first and latest price."""
+    return ops.price_drop_summary(observations(spark, data_dir))

@@ -60,3 +60,20 @@ FROM ({DISTINCT_OBSERVATIONS_SQL}) AS d
 WHERE date_diff('microsecond', seen_at, received_at) <= 604800000000
 GROUP BY CAST(seen_at AS DATE)
 """
+
+PRICE_DROP_SUMMARY_SQL = f"""
+WITH priced AS (
+  SELECT * FROM ({DISTINCT_OBSERVATIONS_SQL}) AS d WHERE vin IS NOT NULL AND ask_price IS NOT NULL
+), ends AS (
+  SELECT vin,
+         arg_min(ask_price, (seen_at, obs_id)) AS first_price,
+         arg_max(ask_price, (seen_at, obs_id)) AS latest_price
+  FROM priced GROUP BY vin
+), moves AS (
+  SELECT vin, count(*) FILTER (WHERE change < 0) AS n_cuts, count(*) FILTER (WHERE change > 0) AS n_raises
+  FROM ({PRICE_CHANGE_EVENTS_SQL}) AS e GROUP BY vin
+)
+SELECT ends.vin, coalesce(n_cuts, 0) AS n_cuts, coalesce(n_raises, 0) AS n_raises,
+       first_price, latest_price, latest_price - first_price AS total_change
+FROM ends LEFT JOIN moves USING (vin)
+"""

@@ -227,3 +227,8 @@ def rescore_served_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = latest_training(spark, data_dir)
     saved = model.load_model(run.model_path)
     return model.predict_price(saved, served(spark, data_dir)).select(*SERVING_COLUMNS)
+
+
+def served_bias_by_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock number: mean gap between asking price and stored prediction in the serving table."""
+    return summary.served_bias_by_stock(served(spark, data_dir))

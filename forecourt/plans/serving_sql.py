@@ -62,3 +62,12 @@ WHERE o.vin IS NULL OR n.vin IS NULL
    OR o.price IS DISTINCT FROM n.price OR o.mileage IS DISTINCT FROM n.mileage
    OR o.days_on_market IS DISTINCT FROM n.days_on_market
 """
+
+SERVED_BIAS_BY_STOCK_SQL = """
+SELECT stocknum AS stock_num, count(*) AS n, avg(price - predicted_price) AS mean_gap,
+       avg(abs(price - predicted_price)) AS mean_abs_gap,
+       avg(CASE WHEN price - predicted_price > 0 THEN 1.0 ELSE 0.0 END) AS share_above
+FROM cars_served
+WHERE price IS NOT NULL AND predicted_price IS NOT NULL
+GROUP BY stocknum
+"""
