@@ -162,13 +162,13 @@ def refresh_all_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     from forecourt.operators.serving import to_serving_rows
     from forecourt.plans.serving import SERVING_STAGE, FolderServingTable, KeyViolationError, conform, served
     from forecourt.plans.quotes import requests
-    from forecourt.plans.training import train_and_score
+    from forecourt.plans.training import train_and_score, training_partitions
 
     out = out_dir or new_job_dir(spark, "refresh_all")
     cleaned_path = posixpath.join(out, CLEANED_STAGE)
     write_stage(cleaning.clean_listings(raw_listings(spark, data_dir)), cleaned_path)
     cleaned = merge_into_cleaned(spark, cleaned_path, archive_feed_fields(archives(spark, data_dir)))
-    run = train_and_score(cleaned, out)
+    run = train_and_score(cleaned, out, num_partitions=training_partitions(spark, cleaned_path))
     write_stage(summary.stock_summary(cleaned), posixpath.join(out, SUMMARY_STAGE))
 
     table = FolderServingTable(spark, posixpath.join(out, SERVING_STAGE))

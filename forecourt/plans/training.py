@@ -24,12 +24,15 @@ from forecourt.operators import cleaning, model
 from forecourt.plans.listings import CLEANED_STAGE, LISTINGS_TABLE, raw_listings
 from forecourt.schemas import SCORED_COLUMNS
 from forecourt.sources import path_exists, read_stage, write_stage
+from forecourt.sources.stage import stored_bytes
 from forecourt.sources.tables import table_path
 from forecourt.workspace import new_job_dir
 
 log = logging.getLogger(__name__)
 
 SCORED_STAGE = "stage2/scored_listings"
+# Stored bytes of cleaned listings per training partition.
+TRAINING_PARTITION_BYTES = 128 * 1024 * 1024
 MODEL_STAGE = "stage2/price_model"
 
 
@@ -103,12 +106,21 @@ def train_and_score(
     )
 
 
+def training_partitions(spark: SparkSession, cleaned_path: str) -> int:
+    """Training partitions for a cleaned stage: about 128 MB of stored rows each, at
+    least the cluster's parallelism. Fixed by the input, so a refit on the same
+    input lays rows out the same way."""
+    by_size = -(-stored_bytes(spark, cleaned_path) // TRAINING_PARTITION_BYTES)
+    return max(spark.sparkContext.defaultParallelism, by_size)
+
+
 def run_training(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = model.SEED) -> TrainingRun:
     """Clean (writing the cleaned stage), then train, evaluate, score and save."""
     out = out_dir or new_job_dir(spark, "train_and_score")
     cleaned_path = posixpath.join(out, CLEANED_STAGE)
     write_stage(cleaning.clean_listings(raw_listings(spark, data_dir)), cleaned_path)
-    run = train_and_score(read_stage(spark, cleaned_path), out, seed=seed)
+    run = train_and_score(read_stage(spark, cleaned_path), out, seed=seed,
+                          num_partitions=training_partitions(spark, cleaned_path))
     run.cleaned_path = cleaned_path
     with _RUNS_LOCK:
         _RUNS[(_input_fingerprint(spark, data_dir), seed)] = run
@@ -196,7 +208,7 @@ def transform(spark: SparkSession, raw: DataFrame, out_dir: str, seed: int = mod
     cleaned_path = posixpath.join(out_dir, CLEANED_STAGE)
     write_stage(cleaning.clean_listings(raw), cleaned_path)
     cleaned = read_stage(spark, cleaned_path)
-    run = train_and_score(cleaned, out_dir, seed=seed)
+    run = train_and_score(cleaned, out_dir, seed=seed, num_partitions=training_partitions(spark, cleaned_path))
     run.cleaned_path = cleaned_path
     write_stage(stock_summary(cleaned), posixpath.join(out_dir, SUMMARY_STAGE))
     return run
