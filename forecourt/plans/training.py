@@ -24,15 +24,14 @@ from forecourt.operators import cleaning, model
 from forecourt.plans.listings import CLEANED_STAGE, LISTINGS_TABLE, raw_listings
 from forecourt.schemas import SCORED_COLUMNS
 from forecourt.sources import path_exists, read_stage, write_stage
-from forecourt.sources.stage import stored_bytes
 from forecourt.sources.tables import table_path
 from forecourt.workspace import new_job_dir
 
 log = logging.getLogger(__name__)
 
 SCORED_STAGE = "stage2/scored_listings"
-# Stored bytes of cleaned listings per training partition.
-TRAINING_PARTITION_BYTES = 128 * 1024 * 1024
+# Cleaned listings per training partition (roughly 100 MB of rows).
+TRAINING_PARTITION_ROWS = 1_000_000
 MODEL_STAGE = "stage2/price_model"
 
 
@@ -107,11 +106,11 @@ def train_and_score(
 
 
 def training_partitions(spark: SparkSession, cleaned_path: str) -> int:
-    """Training partitions for a cleaned stage: about 128 MB of stored rows each, at
-    least the cluster's parallelism. Fixed by the input, so a refit on the same
-    input lays rows out the same way."""
-    by_size = -(-stored_bytes(spark, cleaned_path) // TRAINING_PARTITION_BYTES)
-    return max(spark.sparkContext.defaultParallelism, by_size)
+    """Training partitions for a cleaned stage: about a million rows each, at least
+    the cluster's parallelism. The row count is exact (read from Parquet footers),
+    so a refit on the same input on the same cluster lays rows out the same way."""
+    by_rows = -(-read_stage(spark, cleaned_path).count() // TRAINING_PARTITION_ROWS)
+    return max(spark.sparkContext.defaultParallelism, by_rows)
 
 
 def run_training(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = model.SEED) -> TrainingRun:
