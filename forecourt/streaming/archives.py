@@ -7,8 +7,9 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.archives import ARCHIVES_TABLE, archive_feed_fields
-from forecourt.streaming.common import run, stream_table, batch_writer
-from forecourt.streaming.listings import cleaned_updates, read_cleaned
+from forecourt.plans.listings import CLEANED_STAGE
+from forecourt.streaming.common import batch_writer, run, stream_table
+from forecourt.streaming.listings import cleaned_updates, compact_cleaned
 from forecourt.workspace import new_job_dir
 
 
@@ -24,4 +25,4 @@ def incremental_clean_archives_job(spark: SparkSession, data_dir: str, out_dir:
     archives = stream_table(spark, data_dir, ARCHIVES_TABLE)
     sink = posixpath.join(out, "cleaned_updates")
     start_archive_clean_stream(archives, sink, posixpath.join(out, "_checkpoint"))
-    return read_cleaned(spark, sink)
+    return compact_cleaned(spark, sink, posixpath.join(out, CLEANED_STAGE))

@@ -4,7 +4,8 @@ Each micro-batch is typed, filtered and date-parsed by the cleaning rules;
 the winner per VIN is a streaming ``min`` aggregate over the winner key, so
 the state store holds exactly the cleaned table and a batch only touches the
 VINs it carries. The sink records each batch's updated winners; the current
-table is the latest row per VIN, equal to cleaning all input at once.
+table is the latest row per VIN, equal to cleaning all input at once, and
+:func:`compact_cleaned` writes it out as the cleaned stage.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.cleaning import keep_winners, prepare_listings
-from forecourt.plans.listings import LISTINGS_TABLE
+from forecourt.plans.listings import CLEANED_STAGE, LISTINGS_TABLE
 from forecourt.schemas import CLEAN_COLUMNS
+from forecourt.sources import read_stage, write_stage
 from forecourt.streaming.common import batch_writer, latest_by_key, read_batches, run, stream_table
 from forecourt.workspace import new_job_dir
 
@@ -37,9 +39,20 @@ def read_cleaned(spark: SparkSession, sink: str) -> DataFrame:
     return latest_by_key(read_batches(spark, sink, CLEAN_LISTING_SCHEMA), ["vin"]).select(*CLEAN_COLUMNS)
 
 
+def compact_cleaned(spark: SparkSession, sink: str, table_path: str) -> DataFrame:
+    """Write the current cleaned table (one row per VIN) from the update log to ``table_path``.
+
+    Rows that later batches replaced are not carried over. Run after a
+    stream catches up, or periodically beside a continuous stream.
+    """
+    write_stage(read_cleaned(spark, sink), table_path)
+    return read_stage(spark, table_path)
+
+
 def stream_clean_listings_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the listing table as a stream, then compact the result into the cleaned stage."""
     out = out_dir or new_job_dir(spark, "stream_clean_listings")
     feed = stream_table(spark, data_dir, LISTINGS_TABLE)
     sink = posixpath.join(out, "cleaned_updates")
     start_clean_stream(feed, sink, posixpath.join(out, "_checkpoint"))
-    return read_cleaned(spark, sink)
+    return compact_cleaned(spark, sink, posixpath.join(out, CLEANED_STAGE))
