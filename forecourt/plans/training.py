@@ -24,6 +24,7 @@ from forecourt.operators import cleaning, model
 from forecourt.plans.listings import CLEANED_STAGE, LISTINGS_TABLE, raw_listings
 from forecourt.schemas import SCORED_COLUMNS
 from forecourt.sources import path_exists, read_stage, write_stage
+from forecourt.sources.stage import list_files
 from forecourt.sources.tables import table_path
 from forecourt.workspace import new_job_dir
 
@@ -53,15 +54,14 @@ _RUNS_LOCK = threading.Lock()
 
 
 def _input_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
-    """Application, table path, modification time and size: a changed table trains anew."""
+    """Application, table path, and its files' count, latest modification and total size:
+    a changed table trains anew."""
     path = table_path(data_dir, LISTINGS_TABLE)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    qualified = fs.makeQualified(hpath)
-    status = fs.getFileStatus(qualified)
-    size = fs.getContentSummary(qualified).getLength()
-    return (spark.sparkContext.applicationId, qualified.toString(), status.getModificationTime(), size)
+    files = list_files(spark, path).agg(
+        F.count(F.lit(1)).alias("n"), F.max("modificationTime").alias("t"), F.sum("length").alias("size")
+    ).first()
+    return (spark.sparkContext.applicationId, posixpath.abspath(path) if "://" not in path else path,
+            files["n"], files["t"], files["size"])
 
 
 def train_and_score(

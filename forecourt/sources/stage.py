@@ -1,7 +1,9 @@
 """Stage outputs: folders of Parquet files that each run replaces whole."""
 
+import posixpath
 from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,20 +26,18 @@ def replace_stage(df: DataFrame, path: str) -> None:
 
 def _location(uri: str) -> tuple:
     parsed = urlparse(uri)
-    return (parsed.scheme or "file", parsed.netloc, parsed.path.rstrip("/"))
+    path = parsed.path if parsed.scheme else posixpath.abspath(uri)
+    return (parsed.scheme or "file", parsed.netloc, path.rstrip("/"))
 
 
 def reads_from(df: DataFrame, path: str) -> bool:
-    """Whether any file ``df`` reads lies under ``path`` (from the plan's file listing)."""
-    jvm = df.sparkSession.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
-    scheme, netloc, root = _location(fs.makeQualified(hpath).toString())
-    for f in df.inputFiles():
-        f_scheme, f_netloc, f_path = _location(f)
-        if f_scheme == scheme and f_netloc == netloc and f_path.startswith(root + "/"):
-            return True
-    return False
+    """Whether any file ``df`` reads may lie under ``path`` (from the plan's file listing).
+
+    Paths are compared without scheme and host, so a match on another file
+    system only costs an unneeded checkpoint, never a lost input.
+    """
+    root = _location(path)[2]
+    return any(_location(f)[2].startswith(root + "/") for f in df.inputFiles())
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
@@ -45,10 +45,19 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files under ``path`` (or ``path`` itself, if a file): path, modificationTime, length.
+
+    Listing only; file contents are not read.
+    """
+    return spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any file system Hadoop can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether ``path`` exists, on any file system Spark can read."""
+    try:
+        list_files(spark, path)
+    except AnalysisException:
+        return False
+    return True
 
