@@ -73,8 +73,8 @@ class FolderServingTable:
         Rows computed from this very table (a re-scoring, say) are checkpointed
         first, so the overwrite never deletes its own input.
         """
-        self.ensure()
         check_keys(rows)
+        self.ensure()
         count = summary.row_count(rows)
         log.info("publishing %d serving rows to %s", count, self.path)
         if reads_from(rows, self.path):
@@ -126,8 +126,9 @@ class JdbcServingTable:
         return df.select(*columns) if columns else df
 
     def replace(self, rows: DataFrame) -> int:
-        self.ensure()
+        """Replace all rows after the key check; a refused publish never connects."""
         check_keys(rows)
+        self.ensure()
         count = summary.row_count(rows)
         log.info("publishing %d serving rows to %s", count, self.table)
         self._writer(conform(rows), "overwrite").option("truncate", "true").jdbc(

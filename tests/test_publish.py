@@ -91,3 +91,10 @@ def test_stage_folder_is_replaced_whole(spark, tmp_path):
     write_stage(spark.createDataFrame([], CLEAN_LISTING_SCHEMA), path)
     back = read_stage(spark, path)
     assert back.count() == 0 and back.schema == CLEAN_LISTING_SCHEMA
+
+
+def test_refused_jdbc_publish_never_connects(spark):
+    # A made-up URL nothing listens on: reaching it would raise a connection error instead.
+    table = serving.JdbcServingTable(spark, "jdbc:postgresql://127.0.0.1:9/none", "cars", {"user": "u"})
+    with pytest.raises(serving.KeyViolationError):
+        table.replace(serving_rows(spark, [row(None), row("a")]))
