@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.plans.archives import ARCHIVES_TABLE, archive_feed_fields
 from forecourt.plans.listings import CLEANED_STAGE
@@ -13,6 +14,27 @@ from forecourt.streaming.listings import cleaned_updates, compact_cleaned
 from forecourt.workspace import new_job_dir
 
 
+# The columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def stream_archive_folder(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """ZIP files landing under ``path`` as a stream of archive rows, oldest first.
+
+    Columns: archive_name (the file name), received_at (its modification time)
+    and content (the whole file, so each archive is read by one task).
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.zip")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.load(path)
+    return files.select(
+        F.regexp_extract("path", r"([^/]*)$", 1).alias("archive_name"),
+        F.col("modificationTime").alias("received_at"),
+        F.col("content"),
+    )
+
+
 def start_archive_clean_stream(archives: DataFrame, sink: str, checkpoint: str, **trigger):
     """Unpack each batch of arriving archives and merge its listings into the per-VIN state."""
     updates = cleaned_updates(archive_feed_fields(archives))

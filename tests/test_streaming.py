@@ -105,3 +105,27 @@ def test_archive_stream_equals_cleaning_all_archives(spark, sf001, tmp_path):
                      "received_at", parts=3, later=1)
     expected = clean_listings(archive_feed_fields(archives(spark, sf001))).collect()
     assert_same_as_rows(stream_listings.read_cleaned(spark, sink), [tuple(r) for r in expected])
+
+
+def test_landing_folder_of_zip_files_restart(spark, tmp_path):
+    from forecourt.operators.cleaning import clean_listings
+    from forecourt.plans.archives import archive_feed_fields
+    from tests.fixtures import csv_lines
+    from tests.helpers import assert_same_as_rows
+    from tests.test_archives import make_zip
+
+    lines = csv_lines(extra_columns=True).strip("\n").split("\n")
+    header, body = lines[0], lines[1:]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "first.zip").write_bytes(make_zip([("a.csv", header + "\n" + "\n".join(body[:6]) + "\n")]))
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    stream_archives.start_archive_clean_stream(stream_archives.stream_archive_folder(spark, str(landing)), sink, ckpt)
+    (landing / "second.zip").write_bytes(make_zip([("b.csv", header + "\r\n" + "\r\n".join(body[6:]) + "\r\n")]))
+    stream_archives.start_archive_clean_stream(stream_archives.stream_archive_folder(spark, str(landing)), sink, ckpt)
+
+    whole = spark.createDataFrame(
+        [("all.zip", make_zip([("c.csv", header + "\n" + "\n".join(body) + "\n")]))],
+        "archive_name string, content binary")
+    expected = clean_listings(archive_feed_fields(whole)).collect()
+    assert_same_as_rows(stream_listings.read_cleaned(spark, sink), [tuple(r) for r in expected])
