@@ -16,12 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.cleaning import keep_winners, prepare_listings
 from forecourt.plans.listings import CLEANED_STAGE, LISTINGS_TABLE
-from forecourt.schemas import CLEAN_COLUMNS
+from forecourt.schemas import CLEAN_COLUMNS, FEED_TEXT_SCHEMA
 from forecourt.sources import read_stage, write_stage
 from forecourt.streaming.common import batch_writer, latest_by_key, read_batches, run, stream_table
 from forecourt.workspace import new_job_dir
 
 
+def stream_feed_folder(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed CSV files landing under ``path`` as a stream of raw listing rows (text fields).
+
+    Each file's header line is skipped and fields bind by position, as for
+    :func:`forecourt.sources.read_listing_csv`.
+    """
+    reader = spark.readStream.schema(FEED_TEXT_SCHEMA).option("header", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.csv(path)
+
+
 def cleaned_updates(feed_text: DataFrame) -> DataFrame:
     """Update-mode winners per VIN from raw feed rows (text fields)."""
     return keep_winners(prepare_listings(feed_text)).select(*CLEAN_COLUMNS)

@@ -90,3 +90,28 @@ def test_missing_number_fields_names_failed_fields(spark):
     )
     got = {r["vin"]: r["missing"] for r in cleaning.missing_number_fields(raw).collect()}
     assert got == {"A": "ask_price", "B": "msrp,ask_price,mileage"}
+
+
+def test_command_line_transform_from_csv(spark, tmp_path):
+    from forecourt.__main__ import main
+
+    folder = write_csv(str(tmp_path / "feed"), "listings.csv", csv_lines())
+    out = str(tmp_path / "out")
+    metrics = main(["transform", folder, out, "--csv"], spark=spark)
+    assert "rmse" in metrics
+    assert spark.read.parquet(os.path.join(out, "stage1/cleaned_listings")).count() == len(EXPECTED_CLEAN)
+    assert spark.read.parquet(os.path.join(out, "stage3/stock_summary")).count() == 6
+    assert spark.read.parquet(os.path.join(out, "stage2/scored_listings")).count() == len(EXPECTED_CLEAN)
+
+
+def test_feed_folder_stream(spark, tmp_path):
+    from forecourt.streaming.listings import read_cleaned, start_clean_stream, stream_feed_folder
+
+    landing = str(tmp_path / "landing")
+    lines = csv_lines().strip("\n").split("\n")
+    write_csv(landing, "a.csv", "\n".join(lines[:7]) + "\n")
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    start_clean_stream(stream_feed_folder(spark, landing), sink, ckpt)
+    write_csv(landing, "b.csv", "\n".join([lines[0]] + lines[7:]) + "\n")
+    start_clean_stream(stream_feed_folder(spark, landing), sink, ckpt)
+    check_clean(read_cleaned(spark, sink))
