@@ -1,6 +1,8 @@
-"""Reference SQL (DuckDB dialect) for the quote jobs, over views ``price_requests`` and
-``cars_served``. Matches are found by brute force: every valid request against
-every candidate listing."""
+"""Reference SQL (DuckDB dialect) for the quote jobs, over views ``price_requests``,
+``cars_served`` and ``car_listings``. Matches are found by brute force: every valid
+request against every candidate listing."""
+
+from forecourt.plans.listings_sql import CLEAN_LISTINGS_SQL
 
 # Form number text: a finite plain decimal after trimming white space, else NULL.
 _FINITE_OF = (
@@ -84,3 +86,25 @@ LEFT JOIN (
   LIMIT 1
 ) AS b ON true
 """
+
+# Validity and the matched listing when quoting against freshly scored listings: every
+# cleaned listing with a VIN and days on market gets a prediction, so it is a candidate.
+QUOTE_AGAINST_SCORED_MATCH_SQL = f"""
+WITH c AS (
+  SELECT vin,
+         TRY_CAST(CASE WHEN mileage - floor(mileage) = 0.5
+                       THEN CASE WHEN TRY_CAST(floor(mileage) AS BIGINT) % 2 = 0 THEN floor(mileage) ELSE floor(mileage) + 1 END
+                       ELSE round(mileage) END AS BIGINT) AS mileage
+  FROM ({CLEAN_LISTINGS_SQL}) AS cleaned
+  WHERE vin IS NOT NULL AND days_on_market IS NOT NULL
+), best AS (
+  SELECT request_id, vin FROM (
+    SELECT v.request_id, c.vin,
+           row_number() OVER (PARTITION BY v.request_id ORDER BY abs(c.mileage - v.mileage), c.mileage, c.vin) AS rn
+    FROM ({VALIDATE_REQUESTS_SQL}) AS v CROSS JOIN c
+    WHERE v.is_valid AND c.mileage IS NOT NULL
+  ) AS ranked WHERE rn = 1
+)
+SELECT v.request_id, v.is_valid, (v.is_valid AND b.vin IS NOT NULL) AS matched, b.vin AS matched_vin
+FROM ({VALIDATE_REQUESTS_SQL}) AS v LEFT JOIN best AS b USING (request_id)
+"""

@@ -71,3 +71,22 @@ FROM cars_served
 WHERE price IS NOT NULL AND predicted_price IS NOT NULL
 GROUP BY stocknum
 """
+
+# Serving rows of the cleaned listings, every column but the model's prediction.
+SERVING_ROWS_WITHOUT_PREDICTION_SQL = f"""
+SELECT vin, stock_num AS stocknum, first_seen AS firstseen, last_seen AS lastseen, msrp, ask_price AS price,
+       TRY_CAST(CASE WHEN mileage - floor(mileage) = 0.5
+                     THEN CASE WHEN TRY_CAST(floor(mileage) AS BIGINT) % 2 = 0 THEN floor(mileage) ELSE floor(mileage) + 1 END
+                     ELSE round(mileage) END AS BIGINT) AS mileage,
+       days_on_market
+FROM ({CLEAN_LISTINGS_SQL}) AS cleaned
+"""
+
+# The serving table after an upsert of the cleaned listings, every column but predicted_price.
+UPSERT_SERVING_WITHOUT_PREDICTION_SQL = f"""
+SELECT * FROM ({SERVING_ROWS_WITHOUT_PREDICTION_SQL}) AS n WHERE vin IS NOT NULL
+UNION ALL
+SELECT vin, stocknum, firstseen, lastseen, msrp, price, mileage, days_on_market
+FROM cars_served
+WHERE vin NOT IN (SELECT vin FROM ({CLEAN_LISTINGS_SQL}) AS c WHERE vin IS NOT NULL)
+"""
