@@ -102,3 +102,12 @@ def test_hot_value_is_answered_for_every_probe(spark):
     got = nearest_by_value(probes, cand_df, "v", "m", "key", carry=["tag"], salt=8)
     counts = {r["key"]: r["count"] for r in got.groupBy(F.col("match.key").alias("key")).count().collect()}
     assert counts == {"x": 1667, "y": 3333}
+
+
+def test_extreme_values_match_the_range_ends(spark):
+    cand_df = spark.createDataFrame([("lo", 0, 1.0), ("mid", 50000, 2.0), ("hi", 400000, 3.0)],
+                                    "key string, m bigint, tag double")
+    probes = spark.createDataFrame([(1, 1e18), (2, -1e18), (3, 1.7e308), (4, -5.0), (5, None)], "id bigint, v double")
+    got = {r["id"]: (r["match"]["key"] if r["match"] else None)
+           for r in nearest_by_value(probes, cand_df, "v", "m", "key", carry=["tag"]).collect()}
+    assert got == {1: "hi", 2: "lo", 3: "hi", 4: "lo", 5: None}
