@@ -13,7 +13,7 @@ from forecourt.plans.listings import CLEANED_STAGE, SUMMARY_STAGE, raw_listings
 from forecourt.schemas import CLEAN_COLUMNS
 from forecourt.sources import archive_lines, archive_manifest, read_stage, read_table, replace_stage, split_feed_lines, write_stage
 from forecourt.sources.archives import archive_data_lines
-from forecourt.workspace import new_job_dir
+from forecourt.workspace import checkpoint_base, new_job_dir
 
 log = logging.getLogger(__name__)
 
@@ -103,22 +103,24 @@ def summary_from_totals(totals: DataFrame) -> DataFrame:
 def apply_batch_to_summary(spark: SparkSession, cleaned_path: str, totals_path: str, incoming_text: DataFrame) -> None:
     """Upsert a batch into the cleaned table and move only the affected VINs' totals.
 
-    The batch's VINs pick their previous winners out of the cleaned table (a
-    NULL-safe semi-join); the new winners of those VINs replace them. The
-    summary totals change by (new contributions - old contributions), so the
-    work per batch is one pass over the batch and the affected rows, plus the
-    table rewrite.
+    The batch is unpacked and typed once and checkpointed, as are the
+    previous winners of its VINs (a NULL-safe semi-join against the cleaned
+    table) and their new winners; all three are the size of the batch, not
+    the table. The summary totals change by (new contributions - old
+    contributions), and the cleaned table is rewritten as the untouched rows
+    plus the new winners.
     """
-    incoming = cleaning.prepare_listings(incoming_text)
+    checkpoint_base(spark)
+    incoming = cleaning.prepare_listings(incoming_text).checkpoint(eager=True)
     kept = read_stage(spark, cleaned_path)
     touched = incoming.select("vin").distinct()
-    hit = kept["vin"].eqNullSafe(touched["vin"])
-    previous = kept.join(touched, hit, "left_semi")
-    untouched = kept.join(touched, hit, "left_anti")
-    winners = cleaning.merge_listings(previous, incoming)
+    previous = kept.join(touched, kept["vin"].eqNullSafe(touched["vin"]), "left_semi").checkpoint(eager=True)
+    winners = cleaning.merge_listings(previous, incoming).checkpoint(eager=True)
     delta = _contributions(winners, 1).unionByName(_contributions(previous, -1))
     totals = _totals(read_stage(spark, totals_path).unionByName(delta))
     replace_stage(totals, totals_path)
+    replaced = winners.select("vin")
+    untouched = kept.join(replaced, kept["vin"].eqNullSafe(replaced["vin"]), "left_anti")
     replace_stage(untouched.select(*CLEAN_COLUMNS).unionByName(winners.select(*CLEAN_COLUMNS)), cleaned_path)
 
 
