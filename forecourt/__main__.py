@@ -18,6 +18,7 @@ from forecourt.sources import read_listing_csv
 
 
 def main(argv=None, spark: SparkSession | None = None) -> dict:
+    """Parse the command line and run it; returns the held-out metrics of the transform."""
     parser = argparse.ArgumentParser(prog="forecourt")
     commands = parser.add_subparsers(dest="command", required=True)
     run = commands.add_parser("transform", help="clean, train and score, summarise")

@@ -110,6 +110,7 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a model saved by :func:`save_model`."""
     return PipelineModel.load(path)
 
 

@@ -117,5 +117,6 @@ def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: str = "vin") ->
 
 
 def quarantine_null_keys(df: DataFrame, key: str = "vin") -> DataFrame:
+    """Rows whose ``key`` is NULL: they cannot enter a table keyed by it."""
     return df.filter(F.col(key).isNull())
 

@@ -33,10 +33,12 @@ def extract_archives(archives: DataFrame) -> DataFrame:
 
 
 def archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The received archives table: archive_name, received_at, content."""
     return read_table(spark, data_dir, ARCHIVES_TABLE)
 
 
 def extract_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of every archive member as a typed listing row, with where it came from."""
     return extract_archives(archives(spark, data_dir))
 
 

@@ -17,6 +17,7 @@ REJECTS_STAGE = "quarantine/listing_rejects"
 
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw listing feed table, every field as delivered."""
     return read_table(spark, data_dir, LISTINGS_TABLE)
 
 
@@ -70,18 +71,22 @@ def listing_rejects_job(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def duplicate_vins_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VINs carried by more than one raw row, with row, version and stock-number counts."""
     return quality.duplicate_vins(raw_listings(spark, data_dir))
 
 
 def approx_price_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock number: exact listing count and approximate median and 90th-percentile asking price."""
     return sketches.approx_price_quantiles(cleaned_listings(spark, data_dir))
 
 
 def approx_days_on_market_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of days on market."""
     return sketches.approx_days_on_market_quantiles(cleaned_listings(spark, data_dir))
 
 
 def approx_distinct_vins_by_dealer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dealer: exact raw row count and estimated distinct VINs."""
     return sketches.approx_distinct_vins_by_dealer(raw_listings(spark, data_dir))
 
 

@@ -11,22 +11,27 @@ OBSERVATIONS_TABLE = "listing_observations"
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawl observation table, in arrival order."""
     return read_table(spark, data_dir, OBSERVATIONS_TABLE)
 
 
 def latest_observation_per_vin_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's latest crawl observation, whole."""
     return ops.latest_observation_per_vin(observations(spark, data_dir))
 
 
 def late_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations received more than a day after they were seen, with the delay in hours."""
     return ops.late_observations(observations(spark, data_dir))
 
 
 def price_change_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every crawl at which a vehicle's observed asking price changed, with old and new price."""
     return ops.price_change_events(observations(spark, data_dir))
 
 
 def heavy_hitter_dealers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dealers holding at least one percent of distinct observations, with their counts."""
     return ops.heavy_hitter_dealers(observations(spark, data_dir))
 
 

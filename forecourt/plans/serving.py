@@ -138,6 +138,7 @@ class JdbcServingTable:
 
 
 def served(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table as last published."""
     return read_table(spark, data_dir, SERVED_TABLE)
 
 
@@ -148,6 +149,7 @@ def scored_serving_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def to_serving_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest scored listings in the serving table's names and types."""
     return scored_serving_rows(spark, data_dir)
 
 
@@ -208,18 +210,22 @@ def upsert_serving_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def serving_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Served listings that can answer quotes: vin, mileage and stored prediction."""
     return serving.serving_candidates(served(spark, data_dir))
 
 
 def served_stock_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average price, average mileage and listing count per stock number of the serving table."""
     return summary.served_stock_summary(served(spark, data_dir))
 
 
 def served_rmse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root mean squared error of the stored predictions against the served asking prices."""
     return summary.rmse(served(spark, data_dir), "predicted_price", "price").select("rmse", "n")
 
 
 def served_price_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per served listing: asking price minus stored prediction, as number and money text."""
     return serving.price_gaps(served(spark, data_dir))
 
 

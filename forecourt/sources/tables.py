@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` of ``data_dir`` is stored."""
     return posixpath.join(data_dir, f"{name}.parquet")
 
 

@@ -43,6 +43,7 @@ def start_archive_clean_stream(archives: DataFrame, sink: str, checkpoint: str,
 
 
 def incremental_clean_archives_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the archive table as a stream, then compact the result into the cleaned stage."""
     out = out_dir or new_job_dir(spark, "incremental_clean_archives")
     archives = stream_table(spark, data_dir, ARCHIVES_TABLE)
     sink = posixpath.join(out, "cleaned_updates")

@@ -40,6 +40,7 @@ def cleaned_updates(feed_text: DataFrame) -> DataFrame:
 
 
 def start_clean_stream(feed_text: DataFrame, sink: str, checkpoint: str, **trigger):
+    """Start cleaning a stream of raw feed rows into per-VIN state, writing each batch's updated winners to ``sink``."""
     writer = cleaned_updates(feed_text).writeStream.outputMode("update").foreachBatch(batch_writer(sink))
     return run(writer, checkpoint, **trigger)
 
