@@ -50,16 +50,20 @@ def price_change_events(obs: DataFrame) -> DataFrame:
     """Every observation whose asking price differs from the vehicle's previous observed price.
 
     Observations of a vin are ordered by seen_at then obs_id, so late arrivals
-    take their place by when they were seen. Copies sit next to each other in
-    that order with equal prices, so they never produce a change of their own.
+    take their place by when they were seen. Redelivered copies are collapsed
+    first, by a partial aggregate on obs_id over the four columns used, so a
+    burst of copies is reduced in every task rather than piling into one.
 
     A vehicle's history is split by crawl day, so one vin with a huge history
     is spread over as many tasks as it has days: the previous price comes from
     the same day when there is one, else from a per-(vin, day) summary of each
     day's last price, ordered by day within the vin (one row per day).
     """
-    priced = obs.filter(F.col("vin").isNotNull() & F.col("ask_price").isNotNull()).select(
-        "vin", "obs_id", "seen_at", "ask_price", F.to_date("seen_at").alias("_day")
+    priced = (
+        obs.filter(F.col("vin").isNotNull() & F.col("ask_price").isNotNull())
+        .select("vin", "obs_id", "seen_at", "ask_price")
+        .dropDuplicates(["obs_id"])
+        .withColumn("_day", F.to_date("seen_at"))
     )
     in_day = Window.partitionBy("vin", "_day").orderBy("seen_at", "obs_id")
     steps = priced.select(
