@@ -52,7 +52,9 @@ def archive_lines(
     represented.
 
     Archives are spread over at least ``min_partitions`` tasks (default: the
-    cluster's parallelism); each archive is read whole by one task.
+    cluster's parallelism); each archive is read whole by one task. That
+    work is bounded: a binary value (and so an archive) is at most 2 GiB in
+    Spark, so no single archive can carry a large share of a big input.
     """
     target = min_partitions or archives.sparkSession.sparkContext.defaultParallelism
     source = archives.select(F.col(name_col).alias("archive_name"), F.col(content_col).alias("content"))
