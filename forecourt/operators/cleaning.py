@@ -65,25 +65,37 @@ def listing_dates(raw: DataFrame) -> DataFrame:
     )
 
 
+# Sorts after every day number, so a NULL date loses under either direction.
+_NULL_DAY = 2**31 - 1
+
+
 def winner_key() -> Column:
     """Ordering key of the cleaning winner rule; the smallest key wins.
 
     Latest last_seen, then earliest first_seen (NULL dates lose), then lowest
     ask_price, msrp and mileage, then lowest stock_num in code-point order
-    (NULL last). Each nullable field carries an is-NULL flag so NULLs sort last.
+    (NULL last). Dates become day numbers (negated for last_seen) with NULL as
+    the largest value, so each is one integer field. The key holds every
+    listing field, so the winning row is rebuilt from its key alone and the
+    aggregate carries nothing else.
     """
-    parts = [
-        F.col("last_seen").isNull(),
-        -F.unix_date(F.col("last_seen")),
-        F.col("first_seen").isNull(),
-        F.unix_date(F.col("first_seen")),
-    ]
-    for c in ("ask_price", "msrp", "mileage", "stock_num"):
-        parts += [F.col(c).isNull(), F.col(c)]
-    return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
+    return F.struct(
+        F.coalesce(-F.unix_date(F.col("last_seen")), F.lit(_NULL_DAY)).alias("last_day"),
+        F.coalesce(F.unix_date(F.col("first_seen")), F.lit(_NULL_DAY)).alias("first_day"),
+        F.col("ask_price").isNull().alias("ask_null"),
+        F.col("ask_price"),
+        F.col("msrp").isNull().alias("msrp_null"),
+        F.col("msrp"),
+        F.col("mileage").isNull().alias("mileage_null"),
+        F.col("mileage"),
+        F.col("stock_num").isNull().alias("stock_null"),
+        F.col("stock_num"),
+    )
 
 
-_PAYLOAD = ["stock_num", "first_seen", "last_seen", "msrp", "ask_price", "mileage"]
+def _day(number: Column, negated: bool) -> Column:
+    day = -number if negated else number
+    return F.when(number != F.lit(_NULL_DAY), F.date_from_unix_date(day))
 
 
 def keep_winners(df: DataFrame, key: str = "vin") -> DataFrame:
@@ -94,16 +106,18 @@ def keep_winners(df: DataFrame, key: str = "vin") -> DataFrame:
     Planned as a two-phase aggregate, so duplicates within a partition are
     merged before the shuffle on ``key``.
     """
-    best = (
-        df.groupBy(key)
-        .agg(F.min(F.struct(winner_key().alias("k"), *[F.col(c) for c in _PAYLOAD])).alias("w"))
-    )
+    best = df.groupBy(key).agg(F.min(winner_key()).alias("w"))
+    first = _day(F.col("w.first_day"), negated=False)
+    last = _day(F.col("w.last_day"), negated=True)
     return best.select(
         F.col(key).alias("vin"),
-        *[F.col(f"w.{c}").alias(c) for c in _PAYLOAD],
-    ).select(
-        "vin", "stock_num", "first_seen", "last_seen", "msrp", "ask_price", "mileage",
-        days_between(F.col("first_seen"), F.col("last_seen")).alias("days_on_market"),
+        F.col("w.stock_num").alias("stock_num"),
+        first.alias("first_seen"),
+        last.alias("last_seen"),
+        F.col("w.msrp").alias("msrp"),
+        F.col("w.ask_price").alias("ask_price"),
+        F.col("w.mileage").alias("mileage"),
+        days_between(first, last).alias("days_on_market"),
     )
 
 
