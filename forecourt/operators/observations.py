@@ -136,3 +136,25 @@ def price_drop_summary(obs: DataFrame) -> DataFrame:
         F.col("_last.ask_price").alias("latest_price"),
         (F.col("_last.ask_price") - F.col("_first.ask_price")).alias("total_change"),
     )
+
+
+def dealer_crawl_activity(obs: DataFrame, late_hours: float = 24.0) -> DataFrame:
+    """Per dealer, how its listings are crawled: a health view of each dealer's feed.
+
+    Over distinct observations: observations, vehicles (distinct non-NULL
+    vins), late_share (the share received more than ``late_hours`` after it was
+    seen), first_day and last_day of seen_at, and avg_ask_price over non-NULL
+    prices. Copies collapse in a partial aggregate on obs_id, and distinct
+    vehicles are counted through (dealer, vin) pairs, so a dealer sending a
+    large share of the crawl is reduced in every task.
+    """
+    distinct = obs.select("obs_id", "dealer_id", "vin", "seen_at", "received_at", "ask_price").dropDuplicates(["obs_id"])
+    late = F.when(delay_seconds() > F.lit(late_hours * SECONDS_PER_HOUR), 1.0).otherwise(0.0)
+    return distinct.groupBy("dealer_id").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.countDistinct("vin").alias("vehicles"),
+        F.avg(late).alias("late_share"),
+        F.to_date(F.min("seen_at")).alias("first_day"),
+        F.to_date(F.max("seen_at")).alias("last_day"),
+        F.avg("ask_price").alias("avg_ask_price"),
+    )

@@ -38,3 +38,8 @@ def heavy_hitter_dealers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_drop_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vehicle: price cuts and raises seen by the crawl, first and latest price."""
     return ops.price_drop_summary(observations(spark, data_dir))
+
+
+def dealer_crawl_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dealer: observations, vehicles, share of late arrivals, crawl span and mean asking price."""
+    return ops.dealer_crawl_activity(observations(spark, data_dir))

@@ -77,3 +77,12 @@ SELECT ends.vin, coalesce(n_cuts, 0) AS n_cuts, coalesce(n_raises, 0) AS n_raise
        first_price, latest_price, latest_price - first_price AS total_change
 FROM ends LEFT JOIN moves USING (vin)
 """
+
+DEALER_CRAWL_ACTIVITY_SQL = f"""
+SELECT dealer_id, count(*) AS observations, count(DISTINCT vin) AS vehicles,
+       avg(CASE WHEN date_diff('microsecond', seen_at, received_at) > 86400000000 THEN 1.0 ELSE 0.0 END) AS late_share,
+       CAST(min(seen_at) AS DATE) AS first_day, CAST(max(seen_at) AS DATE) AS last_day,
+       avg(ask_price) AS avg_ask_price
+FROM ({DISTINCT_OBSERVATIONS_SQL}) AS d
+GROUP BY dealer_id
+"""
