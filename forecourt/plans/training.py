@@ -26,7 +26,7 @@ from forecourt.schemas import SCORED_COLUMNS
 from forecourt.sources import path_exists, read_stage, write_stage
 from forecourt.sources.stage import list_files
 from forecourt.sources.tables import table_path
-from forecourt.workspace import new_job_dir
+from forecourt.workspace import application_id, new_job_dir, parallelism
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ def _input_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
     files = list_files(spark, path).agg(
         F.count(F.lit(1)).alias("n"), F.max("modificationTime").alias("t"), F.sum("length").alias("size")
     ).first()
-    return (spark.sparkContext.applicationId, posixpath.abspath(path) if "://" not in path else path,
+    return (application_id(spark), posixpath.abspath(path) if "://" not in path else path,
             files["n"], files["t"], files["size"])
 
 
@@ -77,7 +77,7 @@ def train_and_score(
     neither train nor get a prediction.
     """
     spark = cleaned.sparkSession
-    parts = num_partitions or spark.sparkContext.defaultParallelism
+    parts = num_partitions or parallelism(spark)
     rows = model.train_test_split(model.model_rows(cleaned), seed=seed)
     train = rows.filter(F.col("is_train")).drop("is_train")
     test = rows.filter(~F.col("is_train")).drop("is_train")
@@ -110,7 +110,7 @@ def training_partitions(spark: SparkSession, cleaned_path: str) -> int:
     the cluster's parallelism. The row count is exact (read from Parquet footers),
     so a refit on the same input on the same cluster lays rows out the same way."""
     by_rows = -(-read_stage(spark, cleaned_path).count() // TRAINING_PARTITION_ROWS)
-    return max(spark.sparkContext.defaultParallelism, by_rows)
+    return max(parallelism(spark), by_rows)
 
 
 def run_training(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = model.SEED) -> TrainingRun:

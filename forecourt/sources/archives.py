@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.sources.feed import csv_field_count
+from forecourt.workspace import parallelism
 
 ARCHIVE_LINE_SCHEMA = (
     "archive_name string, member_name string, line_no int, is_header boolean, line string"
@@ -37,6 +38,14 @@ def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _partitions(df: DataFrame) -> int:
+    """Partitions of ``df``'s plan, or 0 where the session cannot tell (Spark Connect)."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return 0
+
+
 def archive_lines(
     archives: DataFrame,
     name_col: str = "archive_name",
@@ -56,9 +65,9 @@ def archive_lines(
     work is bounded: a binary value (and so an archive) is at most 2 GiB in
     Spark, so no single archive can carry a large share of a big input.
     """
-    target = min_partitions or archives.sparkSession.sparkContext.defaultParallelism
+    target = min_partitions or parallelism(archives.sparkSession)
     source = archives.select(F.col(name_col).alias("archive_name"), F.col(content_col).alias("content"))
-    if source.isStreaming or source.rdd.getNumPartitions() < target:
+    if source.isStreaming or _partitions(source) < target:
         source = source.repartition(target, "archive_name")
 
     lines_per_batch = _LINES_PER_BATCH

@@ -18,6 +18,29 @@ from pyspark.sql import SparkSession
 _LOCK = threading.Lock()
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None in a Spark Connect session, which has none."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Task slots of the cluster (the default parallelism), from the session's settings
+    when the session has no SparkContext."""
+    context = _context(spark)
+    if context is not None:
+        return context.defaultParallelism
+    return int(spark.conf.get("spark.default.parallelism", None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def application_id(spark: SparkSession) -> str:
+    """The Spark application this session belongs to."""
+    context = _context(spark)
+    return context.applicationId if context is not None else spark.conf.get("spark.app.id", "")
+
+
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -26,18 +49,19 @@ def checkpoint_base(spark: SparkSession) -> str:
     """
     with _LOCK:
         base = spark.conf.get("spark.checkpoint.dir", None)
+        context = _context(spark)
         if base:
-            if not spark.sparkContext.getCheckpointDir():
-                spark.sparkContext.setCheckpointDir(base)
+            if context is not None and not context.getCheckpointDir():
+                context.setCheckpointDir(base)
             return base
-        current = spark.sparkContext.getCheckpointDir()
+        current = context.getCheckpointDir() if context is not None else None
         if current:
             return posixpath.dirname(current.rstrip("/"))
-        if not spark.sparkContext.master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         base = tempfile.mkdtemp(prefix="forecourt-")
-        spark.sparkContext.setCheckpointDir(base)
-        return posixpath.dirname(spark.sparkContext.getCheckpointDir().rstrip("/"))
+        context.setCheckpointDir(base)
+        return posixpath.dirname(context.getCheckpointDir().rstrip("/"))
 
 
 def new_job_dir(spark: SparkSession, name: str) -> str:
