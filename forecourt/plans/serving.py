@@ -39,12 +39,22 @@ class KeyViolationError(RuntimeError):
         super().__init__(f"refusing to publish: NULL or repeated vin values: {shown}")
 
 
-def check_keys(rows: DataFrame, key: str = "vin") -> None:
-    """Raise :class:`KeyViolationError` naming (up to 20) offending keys, if any."""
-    bad = summary.key_violations(rows, key)
-    found = [(r[key], r["rows"]) for r in bad.limit(_KEYS_IN_MESSAGE).collect()]
-    if found:
+def check_keys(rows: DataFrame, key: str = "vin") -> int:
+    """Count the rows to publish and check their keys in one aggregation.
+
+    Returns the row count. Raises :class:`KeyViolationError` naming (up to 20)
+    offending keys when any key is NULL or repeated; only then are the
+    offending keys read back.
+    """
+    per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    offending = F.col(key).isNull() | (F.col("rows") > 1)
+    totals = per_key.agg(
+        F.sum("rows").alias("total"), F.count(F.when(offending, True)).alias("offending")
+    ).first()
+    if totals["offending"]:
+        found = [(r[key], r["rows"]) for r in per_key.filter(offending).limit(_KEYS_IN_MESSAGE).collect()]
         raise KeyViolationError(found)
+    return totals["total"] or 0
 
 
 def conform(rows: DataFrame) -> DataFrame:
@@ -73,9 +83,8 @@ class FolderServingTable:
         Rows computed from this very table (a re-scoring, say) are checkpointed
         first, so the overwrite never deletes its own input.
         """
-        check_keys(rows)
+        count = check_keys(rows)
         self.ensure()
-        count = summary.row_count(rows)
         log.info("publishing %d serving rows to %s", count, self.path)
         if reads_from(rows, self.path):
             replace_stage(conform(rows), self.path)
@@ -127,9 +136,8 @@ class JdbcServingTable:
 
     def replace(self, rows: DataFrame) -> int:
         """Replace all rows after the key check; a refused publish never connects."""
-        check_keys(rows)
+        count = check_keys(rows)
         self.ensure()
-        count = summary.row_count(rows)
         log.info("publishing %d serving rows to %s", count, self.table)
         self._writer(conform(rows), "overwrite").option("truncate", "true").jdbc(
             self.url, self.table, properties=self.properties
