@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from forecourt.schemas import FEED_TEXT_SCHEMA, LISTING_FIELDS
 
-# CSV parsing for feed lines: standard double-quote quoting, empty fields as NULL,
-# white space inside fields kept exactly.
-_CSV_OPTIONS = {"mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# CSV parsing for feed lines: standard double-quote quoting, where a doubled quote
+# inside a quoted field stands for one quote; empty fields as NULL; white space
+# inside fields kept exactly.
+_CSV_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:

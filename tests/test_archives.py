@@ -26,7 +26,8 @@ MEMBERS = {
                    "V1,S1,2020-01-01,2020-01-05, 100 ,90,10\r\n\r\n"),
         ("m1.csv", "vin,stockNum,firstSeen,lastSeen,msrp,askPrice,mileage,dealerID,brandName,modelName\n"
                    'V2,S2,2020-2-3,2020-02-13 10:00:00,200,$1,20,7,Brand,"Model, with comma"\n'
-                   "V3,S3,2020-03-01\n"),
+                   "V3,S3,2020-03-01\n"
+                   'V5,"S""5",2020-01-01,2020-01-02,1,2,3,8,Brand,"A \\"B\\" \\\\ C"\n'),
         ("notes.txt", "not a feed member\n"),
     ],
     "b.zip": [
@@ -64,8 +65,8 @@ def test_extract_archives_binds_fields_by_position(spark):
     for a, m, i, fields in expected:
         r = got[(a, m, i)]
         padded = (fields + [None] * 7)[:7]
-        assert r["vin"] == (padded[0] or None)
-        assert r["first_seen"] == (padded[2] or None)
+        for i, name in enumerate(("vin", "stock_num", "first_seen", "last_seen")):
+            assert r[name] == (padded[i] or None), (name, fields)
     v2 = got[("a.zip", "m1.csv", 2)]
     assert (v2["msrp"], v2["ask_price"], v2["mileage"]) == (200.0, None, 20.0)
     assert got[("a.zip", "m0.csv", 2)]["msrp"] == 100.0
@@ -80,7 +81,7 @@ def test_archive_manifest(spark):
     assert m0["header"].startswith("VIN,Stock Number") and m0["n_fields"] == 7
     assert (m0["data_lines"], m0["header_only"], m0["short_lines"]) == (1, False, 0)
     m1 = rows[("a.zip", "m1.csv")]
-    assert (m1["n_fields"], m1["data_lines"], m1["short_lines"]) == (10, 2, 1)
+    assert (m1["n_fields"], m1["data_lines"], m1["short_lines"]) == (10, 3, 1)
     assert rows[("b.zip", "only_header.csv")]["header_only"] is True
     assert rows[("b.zip", "m2.csv")]["short_lines"] == 0
 
