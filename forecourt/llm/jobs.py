@@ -21,6 +21,7 @@ from forecourt.llm.mixing import mix_sources
 from forecourt.llm.near_dedup import near_groups
 from forecourt.llm.packing import pack_documents
 from forecourt.llm.quality_ledger import BASE_POLICY, FULL_POLICY, passes, quality_ledger
+from forecourt.llm.repeats import remove_repeats
 from forecourt.llm.token_store import read_token_store, write_token_store
 from forecourt.llm.unigram_count import count_tokens, ranked_vocabulary
 from forecourt.sources.tables import read_table
@@ -47,6 +48,12 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_groups(read_table(spark, data_dir, "documents"), percent=85)
 
 
+def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occur earlier."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are equal but for white space."""
     return exact_groups(read_table(spark, data_dir, "documents"))
