@@ -13,7 +13,7 @@ from forecourt.functions._util import as_column
 # Four-digit year, month and day, then optionally a space or 'T' and a clock time.
 DATE_TEXT_PATTERN = (
     r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})"
-    r"([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}([.,][0-9]+)?)?)?$"
+    r"([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}([.,][0-9]+)?)?)?\z"
 )
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from forecourt.functions._util import as_column
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A whole number, optionally written with a trailing '.' and zeros ('3', '3.', '3.00').
-WHOLE_PATTERN = r"^[+-]?[0-9]+([.]0*)?$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+([.]0*)?\z"
 
 # The one spelling of not-a-number that feeds use for an unknown price.
 NAN_TEXT = "NaN"

@@ -50,9 +50,8 @@ def price_change_events(obs: DataFrame) -> DataFrame:
     """Every observation whose asking price differs from the vehicle's previous observed price.
 
     Observations of a vin are ordered by seen_at then obs_id, so late arrivals
-    take their place by when they were seen. Redelivered copies are collapsed
-    first, by a partial aggregate on obs_id over the four columns used, so a
-    burst of copies is reduced in every task rather than piling into one.
+    take their place by when they were seen. Redelivered copies stand side by
+    side at the same price, so they make no event and need no removal.
 
     A vehicle's history is split by crawl day, so one vin with a huge history
     is spread over as many tasks as it has days: the previous price comes from
@@ -62,7 +61,6 @@ def price_change_events(obs: DataFrame) -> DataFrame:
     priced = (
         obs.filter(F.col("vin").isNotNull() & F.col("ask_price").isNotNull())
         .select("vin", "obs_id", "seen_at", "ask_price")
-        .dropDuplicates(["obs_id"])
         .withColumn("_day", F.to_date("seen_at"))
     )
     in_day = Window.partitionBy("vin", "_day").orderBy("seen_at", "obs_id")
@@ -95,20 +93,15 @@ def heavy_hitter_dealers(obs: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Counting distinct (dealer_id, obs_id) pairs is two partial aggregates, so a
     dealer sending a large share of the crawl is reduced in every task. The
-    total is a window sum over the per-dealer counts: one row per dealer meets
-    in one task, never the observations, and the input is read once. The
+    total is a scalar from a partial aggregate of the per-dealer counts. The
     counts are exact, which meets any error bound.
     """
     per_dealer = (
         obs.select("dealer_id", "obs_id").distinct()
         .groupBy("dealer_id").agg(F.count(F.lit(1)).alias("observations_est"))
     )
-    total = F.sum("observations_est").over(Window.partitionBy())
-    return (
-        per_dealer.withColumn("_total", total)
-        .filter(F.col("observations_est") >= F.lit(min_share) * F.col("_total"))
-        .select("dealer_id", "observations_est")
-    )
+    total = per_dealer.agg(F.sum("observations_est")).scalar()
+    return per_dealer.filter(F.col("observations_est") >= F.lit(min_share) * total)
 
 
 def price_drop_summary(obs: DataFrame) -> DataFrame:

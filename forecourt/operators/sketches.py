@@ -1,7 +1,7 @@
 """Approximate statistics: quantiles and distinct counts from mergeable sketches.
 
 Each sketch is built per task and merged after the shuffle (Spark's
-percentile and HyperLogLog++ aggregates), so a group holding a large share of
+percentile and HyperLogLog aggregates), so a group holding a large share of
 the rows costs one sketch, never one task holding the group's rows.
 """
 
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # Sketch accuracy for percentile_approx: the rank error is at most n / ACCURACY (0.1% of n).
 QUANTILE_ACCURACY = 1_000
-# Relative standard deviation of HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+# Registers of a distinct-count sketch, as a power of two; small groups take far less.
+DISTINCT_LOG_REGISTERS = 14
 
 
 def approx_price_quantiles(cleaned: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -46,10 +46,10 @@ def approx_days_on_market_quantiles(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_vins_by_dealer(raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_vins_by_dealer(raw: DataFrame, log_registers: int = DISTINCT_LOG_REGISTERS) -> DataFrame:
     """Per dealer (NULL as a group): exact row count and estimated distinct non-empty VINs."""
     vin = F.when(F.col("vin") != F.lit(""), F.col("vin"))
     return raw.groupBy("dealer_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(vin, rsd).alias("vins_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(vin, log_registers)).alias("vins_est"),
     )

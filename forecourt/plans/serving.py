@@ -26,25 +26,28 @@ log = logging.getLogger(__name__)
 SERVED_TABLE = "cars_served"
 SERVING_STAGE = "serving/cars"
 QUARANTINE_STAGE = "quarantine/serving_null_vin"
-# At most this many offending keys are named in a refusal.
+# At most this many offending keys are named in a refusal's message; its table has all.
 _KEYS_IN_MESSAGE = 20
 
 
 class KeyViolationError(RuntimeError):
     """Rows about to be published carry a NULL or repeated VIN."""
 
-    def __init__(self, keys):
-        self.keys = keys
+    def __init__(self, keys, total: int, path: str):
+        self.keys, self.total, self.path = keys, total, path
         shown = ", ".join("NULL" if k is None else repr(k) for k, _ in keys)
-        super().__init__(f"refusing to publish: NULL or repeated vin values: {shown}")
+        super().__init__(
+            f"refusing to publish: {total} NULL or repeated vin values, all listed in {path}: {shown}"
+            + (", ..." if total > len(keys) else "")
+        )
 
 
 def check_keys(rows: DataFrame, key: str = "vin") -> int:
     """Count the rows to publish and check their keys in one aggregation.
 
-    Returns the row count. Raises :class:`KeyViolationError` naming (up to 20)
-    offending keys when any key is NULL or repeated; only then are the
-    offending keys read back.
+    Returns the row count. When any key is NULL or repeated, all offending keys
+    are written to a table in the session's shared folder, and the
+    :class:`KeyViolationError` names that table, their number and the first few.
     """
     per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
     offending = F.col(key).isNull() | (F.col("rows") > 1)
@@ -52,8 +55,10 @@ def check_keys(rows: DataFrame, key: str = "vin") -> int:
         F.sum("rows").alias("total"), F.count(F.when(offending, True)).alias("offending")
     ).first()
     if totals["offending"]:
-        found = [(r[key], r["rows"]) for r in per_key.filter(offending).limit(_KEYS_IN_MESSAGE).collect()]
-        raise KeyViolationError(found)
+        path = posixpath.join(new_job_dir(rows.sparkSession, "key_violations"), "keys")
+        write_stage(per_key.filter(offending), path)
+        shown = read_stage(rows.sparkSession, path).limit(_KEYS_IN_MESSAGE).collect()
+        raise KeyViolationError([(r[key], r["rows"]) for r in shown], totals["offending"], path)
     return totals["total"] or 0
 
 

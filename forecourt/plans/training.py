@@ -26,14 +26,16 @@ from forecourt.schemas import SCORED_COLUMNS
 from forecourt.sources import path_exists, read_stage, write_stage
 from forecourt.sources.stage import list_files
 from forecourt.sources.tables import table_path
-from forecourt.workspace import application_id, new_job_dir, parallelism
+from forecourt.workspace import application_id, new_job_dir
 
 log = logging.getLogger(__name__)
 
 SCORED_STAGE = "stage2/scored_listings"
 MODEL_STAGE = "stage2/price_model"
-# Cleaned listings per training partition (roughly 100 MB of rows).
-TRAINING_PARTITION_ROWS = 1_000_000
+# Cleaned listings per training partition, and the fewest partitions. The forest depends on
+# how rows are laid out, so both are fixed and never follow the size of the cluster.
+TRAINING_PARTITION_ROWS = 500_000
+MIN_TRAINING_PARTITIONS = 8
 
 
 @dataclass
@@ -64,6 +66,13 @@ def _input_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
             files["n"], files["t"], files["size"])
 
 
+def _forget_runs(out_dir: str) -> None:
+    """Drop remembered runs whose outputs in ``out_dir`` are about to be replaced."""
+    with _RUNS_LOCK:
+        for key in [key for key, run in _RUNS.items() if run.out_dir.rstrip("/") == out_dir.rstrip("/")]:
+            del _RUNS[key]
+
+
 def train_and_score(
     cleaned: DataFrame,
     out_dir: str,
@@ -77,7 +86,8 @@ def train_and_score(
     neither train nor get a prediction.
     """
     spark = cleaned.sparkSession
-    parts = num_partitions or parallelism(spark)
+    parts = num_partitions or partitions_for(cleaned.count())
+    _forget_runs(out_dir)
     rows = model.train_test_split(model.model_rows(cleaned), seed=seed)
     train = rows.filter(F.col("is_train")).drop("is_train")
     test = rows.filter(~F.col("is_train")).drop("is_train")
@@ -105,17 +115,20 @@ def train_and_score(
     )
 
 
+def partitions_for(rows: int) -> int:
+    """Training partitions for so many cleaned rows, alike on every cluster."""
+    return max(MIN_TRAINING_PARTITIONS, -(-rows // TRAINING_PARTITION_ROWS))
+
+
 def training_partitions(spark: SparkSession, cleaned_path: str) -> int:
-    """Training partitions for a cleaned stage: about a million rows each, at least
-    the cluster's parallelism. The row count is exact (read from Parquet footers),
-    so a refit on the same input on the same cluster lays rows out the same way."""
-    by_rows = -(-read_stage(spark, cleaned_path).count() // TRAINING_PARTITION_ROWS)
-    return max(parallelism(spark), by_rows)
+    """Training partitions for a cleaned stage, by its exact row count (read from Parquet footers)."""
+    return partitions_for(read_stage(spark, cleaned_path).count())
 
 
 def run_training(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = model.SEED) -> TrainingRun:
     """Clean (writing the cleaned stage), then train, evaluate, score and save."""
     out = out_dir or new_job_dir(spark, "train_and_score")
+    _forget_runs(out)
     cleaned_path = posixpath.join(out, CLEANED_STAGE)
     write_stage(cleaning.clean_listings(raw_listings(spark, data_dir)), cleaned_path)
     run = train_and_score(read_stage(spark, cleaned_path), out, seed=seed,
@@ -204,6 +217,7 @@ def transform(spark: SparkSession, raw: DataFrame, out_dir: str, seed: int = mod
     from forecourt.operators.summary import stock_summary
     from forecourt.plans.listings import SUMMARY_STAGE
 
+    _forget_runs(out_dir)
     cleaned_path = posixpath.join(out_dir, CLEANED_STAGE)
     write_stage(cleaning.clean_listings(raw), cleaned_path)
     cleaned = read_stage(spark, cleaned_path)

@@ -8,7 +8,7 @@ from forecourt.schemas import FEED_TEXT_SCHEMA, LISTING_FIELDS
 # CSV parsing for feed lines: standard double-quote quoting, where a doubled quote
 # inside a quoted field stands for one quote; empty fields as NULL; white space
 # inside fields kept exactly.
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "mode": "PERMISSIVE",
     "quote": '"',
     "escape": '"',
@@ -27,7 +27,7 @@ def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     return (
         spark.read.schema(FEED_TEXT_SCHEMA)
-        .options(header="true", **_CSV_OPTIONS)
+        .options(header="true", **CSV_OPTIONS)
         .csv(path)
     )
 
@@ -38,12 +38,13 @@ def split_feed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Other columns of ``lines`` are kept in front. Parsing is Spark's own CSV
     parser (``from_csv``), so quoted commas are honoured without Python.
     """
-    parsed = F.from_csv(F.col(line_col), FEED_TEXT_SCHEMA.simpleString(), _CSV_OPTIONS).alias("_f")
+    parsed = F.from_csv(F.col(line_col), FEED_TEXT_SCHEMA.simpleString(), CSV_OPTIONS).alias("_f")
     keep = [c for c in lines.columns if c != line_col]
     return lines.select(*keep, parsed).select(*keep, *[F.col(f"_f.{name}").alias(name) for name in LISTING_FIELDS])
 
 
 def csv_field_count(col) -> "F.Column":
     """Number of fields in a CSV line, where commas inside double quotes do not separate."""
-    unquoted = F.regexp_replace(F.col(col) if isinstance(col, str) else col, r'"[^"]*"', "")
+    # a quote only opens a field at its start; elsewhere it is an ordinary character
+    unquoted = F.regexp_replace(F.col(col) if isinstance(col, str) else col, r'(^|,)"(?:[^"]|"")*"', "$1")
     return F.size(F.split(unquoted, ",", -1))

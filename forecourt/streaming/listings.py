@@ -18,6 +18,7 @@ from forecourt.operators.cleaning import keep_winners, prepare_listings
 from forecourt.plans.listings import CLEANED_STAGE, LISTINGS_TABLE
 from forecourt.schemas import CLEAN_COLUMNS, FEED_TEXT_SCHEMA
 from forecourt.sources import read_stage, write_stage
+from forecourt.sources.feed import CSV_OPTIONS
 from forecourt.streaming.common import batch_writer, latest_by_key, read_batches, run, stream_table
 from forecourt.workspace import new_job_dir
 
@@ -28,7 +29,7 @@ def stream_feed_folder(spark: SparkSession, path: str, max_files_per_trigger: in
     Each file's header line is skipped and fields bind by position, as for
     :func:`forecourt.sources.read_listing_csv`.
     """
-    reader = spark.readStream.schema(FEED_TEXT_SCHEMA).option("header", "true")
+    reader = spark.readStream.schema(FEED_TEXT_SCHEMA).options(header="true", **CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(path)

@@ -44,3 +44,21 @@ def test_format_money_rounds_from_exact_binary_value(spark):
     got = [r[0] for r in df.select(format_money("x")).collect()]
     assert got == ["$0.12", "$2.67", "$1.00", "$-1234.50", "$-0.00", "$1234567.89"]
     assert got == ["$" + f"{v:.2f}" for v in [0.125, 2.675, 1.005, -1234.5, -0.001, 1234567.891]]
+
+
+def test_text_with_a_final_line_break_is_no_number_or_date(spark):
+    from pyspark.sql import functions as F
+
+    from forecourt.functions.dates import parse_listing_date
+
+    row = spark.createDataFrame([("2020-02-13\n",)], "d string").select(parse_listing_date(F.col("d")).alias("d")).first()
+    assert row["d"] is None
+
+
+def test_quotes_inside_a_field_do_not_hide_commas(spark):
+    from forecourt.sources.feed import csv_field_count
+
+    # made-up feed lines
+    lines = [('a,12" rim,b,3" x,c', 5), ('"a, ""b""",c', 2), ("", 1)]
+    rows = spark.createDataFrame(lines, "line string, n int").select("n", csv_field_count("line").alias("found")).collect()
+    assert all(r["n"] == r["found"] for r in rows)

@@ -101,3 +101,22 @@ def test_rmse_agrees_with_regression_evaluator(spark, sf001, run):
     assert metrics["rmse"] == pytest.approx(evaluator.evaluate(held_out), rel=1e-9)
     assert metrics["n_test"] == held_out.count()
     assert metrics["rmse"] == pytest.approx(run.metrics["rmse"], rel=1e-9)
+
+
+def test_training_layout_depends_on_the_rows_alone():
+    from forecourt.plans.training import partitions_for
+
+    assert partitions_for(10) == partitions_for(1_000) == 8
+    assert partitions_for(10_000_000) == 20
+
+
+def test_training_into_a_shared_folder_never_mixes_tables(spark, tmp_path):
+    import os
+
+    from forecourt.plans import training
+
+    first, second = (os.path.join(os.environ["TEST_DATA_DIR"], sf) for sf in ("sf0.001", "sf0.01"))
+    training.run_training(spark, first, str(tmp_path / "out"))
+    training.run_training(spark, second, str(tmp_path / "out"))
+    cleaned = training.feature_table_job(spark, first).count()
+    assert cleaned <= training.score_listings_job(spark, first).count() < 2 * cleaned + 1000

@@ -129,3 +129,20 @@ def test_landing_folder_of_zip_files_restart(spark, tmp_path):
         "archive_name string, content binary")
     expected = clean_listings(archive_feed_fields(whole)).collect()
     assert_same_as_rows(stream_listings.read_cleaned(spark, sink), [tuple(r) for r in expected])
+
+
+def test_daily_counts_keep_days_behind_a_future_one(spark, tmp_path):
+    from datetime import datetime
+
+    from forecourt.schemas import OBSERVATION_COLUMNS
+    from forecourt.streaming.observations import read_daily_counts, start_daily_counts
+
+    schema = ("obs_id long, vin string, dealer_id long, stock_num string, seen_at timestamp, received_at timestamp, "
+              "ask_price double, mileage double, msrp double")
+    # made-up observations: one is dated far in the future, and an older day follows it
+    for n, day in enumerate([datetime(2031, 1, 1), datetime(2021, 5, 1), datetime(2021, 3, 1)]):
+        rows = spark.createDataFrame([(n, "V", 1, "S", day, day, 1.0, 1.0, 1.0)], schema)
+        rows.select(*OBSERVATION_COLUMNS).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    feed = spark.readStream.schema(rows.select(*OBSERVATION_COLUMNS).schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    start_daily_counts(feed, str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+    assert read_daily_counts(spark, str(tmp_path / "sink"), feed.schema).count() == 3
