@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.tables import WORD, Scratch, text_or_empty
 
 #: Documents whose probabilities one task moves together.
-BLOCK = 20_000
+BLOCK = 5_000
 #: No document is taken more often than this.
 MAX_REPEATS = 3
 _UNIT = "source_id int, doc_id long, size long, chance double"
