@@ -53,9 +53,26 @@ def top_stock_numbers(summary: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def row_count(df: DataFrame) -> int:
-    """Number of rows, as logged before a publish."""
-    return df.count()
+def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per stock number in either stock summary: average price and listings before, after, and the change.
+
+    A group that one summary lacks has a NULL average and 0 listings there. Both summaries
+    meet in one aggregate, where NULL is a stock number like any other.
+    """
+    sides = [
+        part.select("stock_num", F.col("avg_price").alias(f"avg_price_{side}"), F.col("num_listings").alias(f"num_listings_{side}"))
+        for side, part in (("before", before), ("after", after))
+    ]
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy("stock_num").agg(
+        *[F.max(f"avg_price_{side}").alias(f"avg_price_{side}") for side in ("before", "after")],
+        *[F.coalesce(F.max(f"num_listings_{side}"), F.lit(0)).alias(f"num_listings_{side}") for side in ("before", "after")],
+    )
+    return both.select(
+        "stock_num", "avg_price_before", "avg_price_after",
+        (F.col("avg_price_after") - F.col("avg_price_before")).alias("avg_price_change"),
+        "num_listings_before", "num_listings_after",
+        (F.col("num_listings_after") - F.col("num_listings_before")).alias("num_listings_change"),
+    )
 
 
 def key_violations(df: DataFrame, key: str = "vin") -> DataFrame:

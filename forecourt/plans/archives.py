@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import cleaning, summary
 from forecourt.plans.listings import CLEANED_STAGE, SUMMARY_STAGE, raw_listings
-from forecourt.schemas import CLEAN_COLUMNS
-from forecourt.sources import archive_lines, archive_manifest, read_stage, read_table, replace_stage, split_feed_lines, write_stage
+from forecourt.sources import VersionedTable, archive_lines, archive_manifest, read_stage, read_table, split_feed_lines, write_stage
 from forecourt.sources.archives import archive_data_lines
-from forecourt.workspace import checkpoint_base, new_job_dir
+from forecourt.workspace import new_job_dir
 
 log = logging.getLogger(__name__)
 
 ARCHIVES_TABLE = "listing_archives"
 LINE_COLUMNS = ["archive_name", "member_name", "line_no"]
-SUMMARY_STATE_STAGE = "stage3/stock_summary_state"
 
 
 def archive_feed_fields(archives: DataFrame) -> DataFrame:
@@ -56,132 +54,54 @@ def clean_from_archives_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def merge_into_cleaned(spark: SparkSession, cleaned_path: str, incoming_text: DataFrame) -> DataFrame:
-    """Upsert feed rows (text fields) into the cleaned table at ``cleaned_path`` by VIN."""
-    kept = read_stage(spark, cleaned_path)
-    merged = cleaning.merge_listings(kept, cleaning.prepare_listings(incoming_text))
-    replace_stage(merged, cleaned_path)
-    return read_stage(spark, cleaned_path)
+    """Upsert feed rows (text fields) by VIN into the versioned cleaned table at ``cleaned_path``."""
+    table = VersionedTable(spark, cleaned_path)
+    table.replace(cleaning.merge_listings(table.read(), cleaning.prepare_listings(incoming_text)))
+    return table.read()
+
+
+def clean_main_feed(spark: SparkSession, data_dir: str, cleaned_path: str) -> DataFrame:
+    """Clean the main feed into a new version of the table at ``cleaned_path``."""
+    table = VersionedTable(spark, cleaned_path)
+    table.replace(cleaning.clean_listings(raw_listings(spark, data_dir)))
+    return table.read()
 
 
 def merge_archive_batch_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the main feed, then upsert the listings of all received archives into it."""
-    out = out_dir or new_job_dir(spark, "merge_archive_batch")
-    path = posixpath.join(out, CLEANED_STAGE)
-    write_stage(cleaning.clean_listings(raw_listings(spark, data_dir)), path)
+    path = posixpath.join(out_dir or new_job_dir(spark, "merge_archive_batch"), CLEANED_STAGE)
+    clean_main_feed(spark, data_dir, path)
     return merge_into_cleaned(spark, path, archive_feed_fields(archives(spark, data_dir)))
 
 
-# Per-group running totals from which the stock summary is derived.
-def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-    s = F.lit(float(sign))
-    return rows.select(
-        "stock_num",
-        (F.col("ask_price") * s).alias("sum_price"),
-        (F.col("mileage") * s).alias("sum_mileage"),
-        F.lit(sign).cast("long").alias("n_rows"),
-        F.when(F.col("vin").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("n_vins"),
-    )
-
-
-def _totals(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("stock_num").agg(
-        F.sum("sum_price").alias("sum_price"),
-        F.sum("sum_mileage").alias("sum_mileage"),
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_vins").alias("n_vins"),
-    )
-
-
-def summary_from_totals(totals: DataFrame) -> DataFrame:
-    """The stock summary from running totals; groups left without rows disappear."""
-    return totals.filter(F.col("n_rows") > 0).select(
-        "stock_num",
-        (F.col("sum_price") / F.col("n_rows")).alias("avg_price"),
-        (F.col("sum_mileage") / F.col("n_rows")).alias("avg_mileage"),
-        F.col("n_vins").alias("num_listings"),
-    )
-
-
-def apply_batch_to_summary(spark: SparkSession, cleaned_path: str, totals_path: str, incoming_text: DataFrame) -> None:
-    """Upsert a batch into the cleaned table and move only the affected VINs' totals.
-
-    The batch is unpacked and typed once and checkpointed, as are the
-    previous winners of its VINs (a NULL-safe semi-join against the cleaned
-    table) and their new winners; all three are the size of the batch, not
-    the table. The summary totals change by (new contributions - old
-    contributions), and the cleaned table is rewritten as the untouched rows
-    plus the new winners.
-    """
-    checkpoint_base(spark)
-    incoming = cleaning.prepare_listings(incoming_text).checkpoint(eager=True)
-    kept = read_stage(spark, cleaned_path)
-    touched = incoming.select("vin").distinct()
-    previous = kept.join(touched, kept["vin"].eqNullSafe(touched["vin"]), "left_semi").checkpoint(eager=True)
-    winners = cleaning.merge_listings(previous, incoming).checkpoint(eager=True)
-    delta = _contributions(winners, 1).unionByName(_contributions(previous, -1))
-    totals = _totals(read_stage(spark, totals_path).unionByName(delta))
-    replace_stage(totals, totals_path)
-    replaced = winners.select("vin")
-    untouched = kept.join(replaced, kept["vin"].eqNullSafe(replaced["vin"]), "left_anti")
-    replace_stage(untouched.select(*CLEAN_COLUMNS).unionByName(winners.select(*CLEAN_COLUMNS)), cleaned_path)
-
-
 def incremental_stock_summary_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                   batch_period: str = "month") -> DataFrame:
     """Keep the stock summary current while archives are merged in batches of ``batch_period``.
 
     Starts from the summary of the cleaned main feed; archives are merged in
     order of arrival, one ``batch_period`` of ``received_at`` at a time, and
-    the written summary is updated after every batch.
+    the written summary is updated after every batch. It is summed afresh from
+    the merged table: that reads four columns of a table the merge has just
+    written, needs no running totals that could drift, and makes a batch safe
+    to repeat after a failure.
     """
     out = out_dir or new_job_dir(spark, "incremental_stock_summary")
     cleaned_path = posixpath.join(out, CLEANED_STAGE)
-    totals_path = posixpath.join(out, SUMMARY_STATE_STAGE)
-    summary_path = posixpath.join(out, SUMMARY_STAGE)
-    write_stage(cleaning.clean_listings(raw_listings(spark, data_dir)), cleaned_path)
-    write_stage(_totals(_contributions(read_stage(spark, cleaned_path), 1)), totals_path)
-    write_stage(summary_from_totals(read_stage(spark, totals_path)), summary_path)
+    current = VersionedTable(spark, posixpath.join(out, SUMMARY_STAGE))
+    current.replace(summary.stock_summary(clean_main_feed(spark, data_dir, cleaned_path)))
 
     received = archives(spark, data_dir).withColumn("_batch", F.date_trunc(batch_period, "received_at"))
     batches = [r["_batch"] for r in received.select("_batch").distinct().orderBy("_batch").collect()]
     for batch in batches:
         text = archive_feed_fields(received.filter(F.col("_batch") == F.lit(batch)))
-        apply_batch_to_summary(spark, cleaned_path, totals_path, text)
-        write_stage(summary_from_totals(read_stage(spark, totals_path)), summary_path)
+        current.replace(summary.stock_summary(merge_into_cleaned(spark, cleaned_path, text)))
         log.info("stock summary updated after archives received in %s %s", batch_period, batch)
-    return read_stage(spark, summary_path)
+    return current.read()
 
 
-
-def refresh_all_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """End-to-end refresh; returns the quotes of all pending requests.
-
-    New archives are merged into the cleaned main feed; the model is trained
-    and every cleaned listing scored; the stock summary is rewritten; the
-    scored listings are published over the serving table (which starts as
-    ``cars_served``) unless a NULL or repeated VIN refuses the publish; and the
-    requests are quoted against the serving table as it then stands.
-    """
-    from forecourt.operators.quotes import quote_requests
-    from forecourt.operators.serving import to_serving_rows
-    from forecourt.plans.serving import SERVING_STAGE, FolderServingTable, KeyViolationError, conform, served
-    from forecourt.plans.quotes import requests
-    from forecourt.plans.training import train_and_score, training_partitions
-
-    out = out_dir or new_job_dir(spark, "refresh_all")
-    cleaned_path = posixpath.join(out, CLEANED_STAGE)
-    write_stage(cleaning.clean_listings(raw_listings(spark, data_dir)), cleaned_path)
-    cleaned = merge_into_cleaned(spark, cleaned_path, archive_feed_fields(archives(spark, data_dir)))
-    run = train_and_score(cleaned, out, num_partitions=training_partitions(spark, cleaned_path))
-    write_stage(summary.stock_summary(cleaned), posixpath.join(out, SUMMARY_STAGE))
-
-    table = FolderServingTable(spark, posixpath.join(out, SERVING_STAGE))
-    write_stage(conform(served(spark, data_dir)), table.path)
-    try:
-        table.replace(to_serving_rows(read_stage(spark, run.scored_path)))
-    except KeyViolationError as refused:
-        log.warning("%s", refused)
-
-    quotes_path = posixpath.join(out, "quotes")
-    write_stage(quote_requests(requests(spark, data_dir), table.read()), quotes_path)
-    return read_stage(spark, quotes_path)
+def stock_summary_changes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per stock number, how merging all received archives moves the stock summary."""
+    path = posixpath.join(out_dir or new_job_dir(spark, "stock_summary_changes"), CLEANED_STAGE)
+    before = clean_main_feed(spark, data_dir, path)
+    after = merge_into_cleaned(spark, path, archive_feed_fields(archives(spark, data_dir)))
+    return summary.summary_changes(summary.stock_summary(before), summary.stock_summary(after))

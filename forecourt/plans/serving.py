@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from forecourt.operators import model, serving, summary
 from forecourt.plans.training import latest_training
 from forecourt.schemas import SERVING_COLUMNS, SERVING_JDBC_COLUMN_TYPES, SERVING_SCHEMA
-from forecourt.sources import path_exists, read_stage, read_table, replace_stage, write_stage
-from forecourt.sources.stage import reads_from
+from forecourt.sources import VersionedTable, path_exists, read_stage, read_table, write_stage
 from forecourt.workspace import new_job_dir
 
 log = logging.getLogger(__name__)
@@ -31,10 +30,16 @@ _KEYS_IN_MESSAGE = 20
 
 
 class KeyViolationError(RuntimeError):
-    """Rows about to be published carry a NULL or repeated VIN."""
+    """Rows about to be published carry a NULL or repeated VIN.
 
-    def __init__(self, keys, total: int, path: str):
-        self.keys, self.total, self.path = keys, total, path
+    ``rows`` were to be published, ``null_keys`` of them without a key, and
+    ``repeated_keys`` other keys occur more than once. The table at ``path`` has
+    all offending keys, ``keys`` the first few.
+    """
+
+    def __init__(self, keys, rows: int, null_keys: int, repeated_keys: int, path: str):
+        self.keys, self.rows, self.null_keys, self.repeated_keys, self.path = keys, rows, null_keys, repeated_keys, path
+        total = repeated_keys + bool(null_keys)
         shown = ", ".join("NULL" if k is None else repr(k) for k, _ in keys)
         super().__init__(
             f"refusing to publish: {total} NULL or repeated vin values, all listed in {path}: {shown}"
@@ -50,16 +55,18 @@ def check_keys(rows: DataFrame, key: str = "vin") -> int:
     :class:`KeyViolationError` names that table, their number and the first few.
     """
     per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    offending = F.col(key).isNull() | (F.col("rows") > 1)
+    is_null, repeated = F.col(key).isNull(), F.col(key).isNotNull() & (F.col("rows") > 1)
     totals = per_key.agg(
-        F.sum("rows").alias("total"), F.count(F.when(offending, True)).alias("offending")
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(is_null, F.col("rows"))), F.lit(0)).alias("null_keys"),
+        F.count(F.when(repeated, True)).alias("repeated_keys"),
     ).first()
-    if totals["offending"]:
+    if totals["null_keys"] or totals["repeated_keys"]:
         path = posixpath.join(new_job_dir(rows.sparkSession, "key_violations"), "keys")
-        write_stage(per_key.filter(offending), path)
+        write_stage(per_key.filter(is_null | repeated), path)
         shown = read_stage(rows.sparkSession, path).limit(_KEYS_IN_MESSAGE).collect()
-        raise KeyViolationError([(r[key], r["rows"]) for r in shown], totals["offending"], path)
-    return totals["total"] or 0
+        raise KeyViolationError([(r[key], r["rows"]) for r in shown], *totals, path)
+    return totals["rows"]
 
 
 def conform(rows: DataFrame) -> DataFrame:
@@ -68,33 +75,32 @@ def conform(rows: DataFrame) -> DataFrame:
 
 
 class FolderServingTable:
-    """A serving table stored as a folder of Parquet files."""
+    """A serving table stored as a folder of Parquet files, one folder per version."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self._table = VersionedTable(spark, path)
+
+    def exists(self) -> bool:
+        return self._table.exists()
 
     def ensure(self) -> None:
-        """Create the table, empty, if the folder does not exist."""
-        if not path_exists(self.spark, self.path):
-            write_stage(self.spark.createDataFrame([], SERVING_SCHEMA), self.path)
+        """Create the table, empty, if it does not exist."""
+        if not self.exists():
+            self.overwrite(self.spark.createDataFrame([], SERVING_SCHEMA))
 
     def read(self) -> DataFrame:
-        return read_stage(self.spark, self.path)
+        return self._table.read()
 
-    def replace(self, rows: DataFrame) -> int:
-        """Replace all rows after the key check; returns the number of rows published.
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows without a key check."""
+        self._table.replace(conform(rows))
 
-        Rows computed from this very table (a re-scoring, say) are checkpointed
-        first, so the overwrite never deletes its own input.
-        """
+    def replace(self, rows: DataFrame) -> int:
+        """Replace all rows after the key check; returns the number of rows published."""
         count = check_keys(rows)
-        self.ensure()
-        log.info("publishing %d serving rows to %s", count, self.path)
-        if reads_from(rows, self.path):
-            replace_stage(conform(rows), self.path)
-        else:
-            write_stage(conform(rows), self.path)
+        log.info("publishing %d serving rows to %s", count, self._table.path)
+        self.overwrite(rows)
         return count
 
 
@@ -140,11 +146,17 @@ class JdbcServingTable:
         return df.select(*columns) if columns else df
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace all rows after the key check; a refused publish never connects."""
+        """Replace all rows after the key check; a refused publish never connects.
+
+        The rows are first written to shared storage, so that the table is emptied only
+        when they are complete, even if they were computed from this very table.
+        """
         count = check_keys(rows)
+        ready = posixpath.join(new_job_dir(self.spark, "publish"), "rows")
+        write_stage(conform(rows), ready)
         self.ensure()
         log.info("publishing %d serving rows to %s", count, self.table)
-        self._writer(conform(rows), "overwrite").option("truncate", "true").jdbc(
+        self._writer(read_stage(self.spark, ready), "overwrite").option("truncate", "true").jdbc(
             self.url, self.table, properties=self.properties
         )
         return count
@@ -179,7 +191,7 @@ def publish_listings_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = out_dir or new_job_dir(spark, "publish_listings")
     table = FolderServingTable(spark, posixpath.join(out, SERVING_STAGE))
-    write_stage(conform(served(spark, data_dir)), table.path)
+    table.overwrite(served(spark, data_dir))
     try:
         table.replace(scored_serving_rows(spark, data_dir))
     except KeyViolationError as refused:
@@ -187,6 +199,26 @@ def publish_listings_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return table.read()
 
 
+def publish_run_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the stored scored listings over ``cars_served`` and report in one row what happened.
+
+    Columns: rows_to_publish, null_keys (rows without a VIN), repeated_keys (VINs in more
+    than one row), published, and rows_served, the size of the serving table afterwards.
+    """
+    out = out_dir or new_job_dir(spark, "publish_run")
+    table = FolderServingTable(spark, posixpath.join(out, SERVING_STAGE))
+    table.overwrite(served(spark, data_dir))
+    try:
+        report = (table.replace(scored_serving_rows(spark, data_dir)), 0, 0, True)
+    except KeyViolationError as refused:
+        log.warning("%s", refused)
+        report = (refused.rows, refused.null_keys, refused.repeated_keys, False)
+    return spark.createDataFrame(
+        [(*report, table.read().count())],
+        "rows_to_publish long, null_keys long, repeated_keys long, published boolean, rows_served long",
+    )
+
+
 def publish_to_folder_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish serving rows to an output folder under the key guard; return what it holds.
 

@@ -2,10 +2,11 @@
 
 from forecourt.sources.archives import archive_lines, archive_manifest, read_archive_folder
 from forecourt.sources.feed import read_listing_csv, split_feed_lines
-from forecourt.sources.stage import path_exists, read_stage, replace_stage, write_stage
+from forecourt.sources.stage import VersionedTable, path_exists, read_stage, write_stage
 from forecourt.sources.tables import read_table
 
 __all__ = [
+    "VersionedTable",
     "archive_lines",
     "archive_manifest",
     "path_exists",
@@ -13,7 +14,6 @@ __all__ = [
     "read_listing_csv",
     "read_stage",
     "read_table",
-    "replace_stage",
     "split_feed_lines",
     "write_stage",
 ]
