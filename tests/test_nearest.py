@@ -3,7 +3,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from forecourt.operators.nearest import nearest_by_value
+from forecourt.operators.nearest import nearest_by_value, nearest_one
 from forecourt.operators.quotes import quote_one, quote_requests
 
 SERVED_SCHEMA = "vin string, mileage bigint, predicted_price double"
@@ -111,3 +111,13 @@ def test_extreme_values_match_the_range_ends(spark):
     got = {r["id"]: (r["match"]["key"] if r["match"] else None)
            for r in nearest_by_value(probes, cand_df, "v", "m", "key", carry=["tag"]).collect()}
     assert got == {1: "hi", 2: "lo", 3: "hi", 4: "lo", 5: None}
+
+
+def test_far_off_values_match_the_end_of_the_range_in_both_forms(spark):
+    cars = spark.createDataFrame([("a", 10, 1.0), ("b", 90_000, 2.0), ("c", 90_000, 3.0)], "vin string, mileage long, predicted_price double")
+    for value, vin in ((1e30, "b"), (-1e30, "a"), (2.0**60, "b"), (45_005.0, "a"), (45_005.5, "b")):
+        one = nearest_one(cars, value, "mileage", "vin").first()
+        probes = spark.createDataFrame([(1, value)], "id int, value double")
+        many = nearest_by_value(probes, cars, "value", "mileage", "vin").first()
+        assert one["match"]["key"] == many["match"]["key"] == vin
+        assert one["distance"] == many["distance"]
