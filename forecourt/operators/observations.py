@@ -151,3 +151,106 @@ def dealer_crawl_activity(obs: DataFrame, late_hours: float = 24.0) -> DataFrame
         F.to_date(F.max("seen_at")).alias("last_day"),
         F.avg("ask_price").alias("avg_ask_price"),
     )
+
+
+def _number(column: str) -> Column:
+    """The column with NaN as NULL."""
+    return F.when(~F.isnan(column), F.col(column))
+
+
+def _values_at_ranks(rows: DataFrame, key: str, value: str, ranks: dict[str, float]) -> DataFrame:
+    """Per ``key``: ``n`` rows, and the values at the given shares of n in ascending order, ranks rounded up.
+
+    Rows shrink to one per distinct value before they are ordered, so a key with a large
+    share of all rows costs a task no more than its distinct values. Shares are in tenths.
+    """
+    counted = rows.groupBy(key, value).agg(F.count(F.lit(1)).alias("_rows"))
+    upto = F.sum("_rows").over(Window.partitionBy(key).orderBy(value))
+    placed = counted.select(key, value, "_rows", upto.alias("_upto"), F.sum("_rows").over(Window.partitionBy(key)).alias("_n"))
+    at = [F.min(F.when(10 * F.col("_upto") >= round(10 * share) * F.col("_n"), F.col(value))).alias(name) for name, share in ranks.items()]
+    return placed.groupBy(key).agg(F.sum("_rows").alias("n"), *at)
+
+
+def dealer_time_on_lot(obs: DataFrame) -> DataFrame:
+    """Per dealer: vehicles currently listed there, with median and 90th-percentile days on the lot.
+
+    A vehicle is listed at the dealer of its latest observation (ties: larger obs_id), since
+    the day that dealer was first seen with it. Copies change neither end of a stay.
+    """
+    latest = F.max(F.struct("seen_at", "obs_id")).alias("latest")
+    stays = obs.filter(F.col("vin").isNotNull()).groupBy("vin", "dealer_id").agg(F.min("seen_at").alias("since"), latest)
+    current = stays.groupBy("vin").agg(F.max(F.struct("latest", "dealer_id", "since")).alias("stay"))
+    days = F.datediff(F.to_date("stay.latest.seen_at"), F.to_date("stay.since"))
+    cars = current.select(F.col("stay.dealer_id").alias("dealer_id"), days.alias("days"))
+    return _values_at_ranks(cars, "dealer_id", "days", {"median_days": 0.5, "p90_days": 0.9}).withColumnRenamed("n", "vehicles")
+
+
+def time_to_first_cut(obs: DataFrame) -> DataFrame:
+    """Per vehicle: days from its first observation to its first price cut, beside its stock number's median.
+
+    stock_num and first_seen come from the first observation. first_cut and days_to_cut are
+    NULL for a vehicle never cut. stock_cuts counts the vehicles of the stock number (NULL
+    as a group) that were cut, and stock_median_days is the median of their days.
+    """
+    known = obs.filter(F.col("vin").isNotNull())
+    first = known.groupBy("vin").agg(F.min(F.struct("seen_at", "obs_id", "stock_num")).alias("first"))
+    changes = price_change_events(known.withColumn("ask_price", _number("ask_price")))
+    cuts = changes.filter("new_price < old_price").groupBy("vin").agg(F.to_date(F.min("seen_at")).alias("first_cut"))
+    cars = first.join(cuts, "vin", "left").select(
+        "vin", F.col("first.stock_num").alias("stock_num"), F.to_date("first.seen_at").alias("first_seen"), "first_cut"
+    ).withColumn("days_to_cut", F.datediff("first_cut", "first_seen"))
+    medians = _values_at_ranks(cars.filter("days_to_cut is not null"), "stock_num", "days_to_cut", {"median": 0.5})
+    stocks = medians.select(F.col("stock_num").alias("_stock"), "n", "median")
+    return cars.join(stocks, F.col("stock_num").eqNullSafe(F.col("_stock")), "left").select(
+        *cars.columns, F.coalesce("n", F.lit(0)).alias("stock_cuts"), F.col("median").alias("stock_median_days")
+    )
+
+
+def listings_from_crawl(obs: DataFrame, gap_days: int = 30) -> DataFrame:
+    """One row per period a vehicle stood at a dealer, shaped like a cleaned listing.
+
+    A period ends where the dealer was not seen with the vehicle for more than ``gap_days``.
+    Each of stock_num, msrp, ask_price and mileage is the latest value known in the period.
+    """
+    stay = Window.partitionBy("vin", "dealer_id").orderBy("seen_at", "obs_id")
+    since = F.timestamp_diff("MICROSECOND", F.lag("seen_at").over(stay), F.col("seen_at"))
+    starts = F.when(since <= gap_days * 86_400_000_000, 0).otherwise(1)
+    periods = (
+        distinct_observations(obs.filter(F.col("vin").isNotNull()))
+        .withColumn("_starts", starts).withColumn("_period", F.sum("_starts").over(stay))
+    )
+
+    def latest(name: str, value: Column) -> Column:
+        return F.max(F.when(value.isNotNull(), F.struct("seen_at", "obs_id", value.alias("value"))))["value"].alias(name)
+
+    found = periods.groupBy("vin", "dealer_id", "_period").agg(
+        latest("stock_num", F.col("stock_num")),
+        F.to_date(F.min("seen_at")).alias("first_seen"),
+        F.to_date(F.max("seen_at")).alias("last_seen"),
+        *[latest(name, _number(name)) for name in ("msrp", "ask_price", "mileage")],
+        F.count(F.lit(1)).alias("n_obs"),
+    )
+    return found.select(
+        "vin", "dealer_id", "stock_num", "first_seen", "last_seen", "msrp", "ask_price", "mileage",
+        F.datediff("last_seen", "first_seen").alias("days_on_market"), "n_obs",
+    )
+
+
+def prediction_backtest(served: DataFrame, obs: DataFrame) -> DataFrame:
+    """Per calendar month: how far stored predictions lie from asking prices crawled after the listing ended.
+
+    Each served vehicle counts once a month, with its latest priced observation if that is
+    after its lastseen day. Observations therefore shrink to one per vehicle and month before
+    they meet the serving table. mean_error is positive where predictions are too high.
+    """
+    month = F.to_date(F.date_trunc("month", "seen_at")).alias("month")
+    latest = F.max(F.struct("seen_at", "obs_id", "ask_price")).alias("latest")
+    priced = obs.filter(F.col("vin").isNotNull() & _number("ask_price").isNotNull()).groupBy("vin", month).agg(latest)
+    predicted = served.filter(_number("predicted_price").isNotNull()).select("vin", "lastseen", "predicted_price")
+    error = F.col("predicted_price") - F.col("latest.ask_price")
+    return (
+        priced.join(predicted, "vin").filter(F.to_date("latest.seen_at") > F.col("lastseen"))
+        .groupBy("month").agg(
+            F.count(F.lit(1)).alias("vehicles"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(error).alias("mean_error")
+        )
+    )

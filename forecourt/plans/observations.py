@@ -43,3 +43,23 @@ def price_drop_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dealer_crawl_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dealer: observations, vehicles, share of late arrivals, crawl span and mean asking price."""
     return ops.dealer_crawl_activity(observations(spark, data_dir))
+
+
+def dealer_time_on_lot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dealer: vehicles currently listed and how long they have stood there."""
+    return ops.dealer_time_on_lot(observations(spark, data_dir))
+
+
+def time_to_first_cut_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle: days until its asking price was first cut, beside its stock number's median."""
+    return ops.time_to_first_cut(observations(spark, data_dir))
+
+
+def listings_from_crawl_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings rebuilt from the crawl: one row per period a vehicle stood at a dealer."""
+    return ops.listings_from_crawl(observations(spark, data_dir))
+
+
+def prediction_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: error of the served predictions against asking prices crawled afterwards."""
+    return ops.prediction_backtest(read_table(spark, data_dir, "cars_served"), observations(spark, data_dir))

@@ -86,3 +86,82 @@ SELECT dealer_id, count(*) AS observations, count(DISTINCT vin) AS vehicles,
 FROM ({DISTINCT_OBSERVATIONS_SQL}) AS d
 GROUP BY dealer_id
 """
+
+_WITH_VIN = f"SELECT * FROM ({DISTINCT_OBSERVATIONS_SQL}) AS d WHERE vin IS NOT NULL"
+
+DEALER_TIME_ON_LOT_SQL = f"""
+WITH obs AS ({_WITH_VIN}),
+latest AS (
+  SELECT vin, dealer_id, seen_at FROM obs
+  QUALIFY row_number() OVER (PARTITION BY vin ORDER BY seen_at DESC, obs_id DESC) = 1
+),
+cars AS (
+  SELECT l.dealer_id, date_diff('day', CAST(min(o.seen_at) AS DATE), CAST(max(l.seen_at) AS DATE)) AS days
+  FROM latest AS l JOIN obs AS o ON o.vin = l.vin AND o.dealer_id = l.dealer_id
+  GROUP BY l.vin, l.dealer_id
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY dealer_id ORDER BY days) AS k, count(*) OVER (PARTITION BY dealer_id) AS n
+  FROM cars
+)
+SELECT dealer_id, count(*) AS vehicles,
+       max(days) FILTER (WHERE k = (n + 1) // 2) AS median_days,
+       max(days) FILTER (WHERE k = (9 * n + 9) // 10) AS p90_days
+FROM ranked GROUP BY dealer_id
+"""
+
+TIME_TO_FIRST_CUT_SQL = f"""
+WITH obs AS ({_WITH_VIN}),
+firsts AS (
+  SELECT vin, stock_num, CAST(seen_at AS DATE) AS first_seen FROM obs
+  QUALIFY row_number() OVER (PARTITION BY vin ORDER BY seen_at, obs_id) = 1
+),
+steps AS (
+  SELECT vin, seen_at, ask_price, lag(ask_price) OVER (PARTITION BY vin ORDER BY seen_at, obs_id) AS old_price
+  FROM obs WHERE ask_price IS NOT NULL AND NOT isnan(ask_price)
+),
+cuts AS (SELECT vin, CAST(min(seen_at) AS DATE) AS first_cut FROM steps WHERE ask_price < old_price GROUP BY vin),
+cars AS (
+  SELECT vin, stock_num, first_seen, first_cut, date_diff('day', first_seen, first_cut) AS days_to_cut
+  FROM firsts LEFT JOIN cuts USING (vin)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY stock_num ORDER BY days_to_cut) AS k, count(*) OVER (PARTITION BY stock_num) AS n
+  FROM cars WHERE days_to_cut IS NOT NULL
+),
+stocks AS (SELECT stock_num, n, days_to_cut AS median FROM ranked WHERE k = (n + 1) // 2)
+SELECT cars.*, coalesce(n, 0) AS stock_cuts, median AS stock_median_days
+FROM cars LEFT JOIN stocks ON cars.stock_num IS NOT DISTINCT FROM stocks.stock_num
+"""
+
+LISTINGS_FROM_CRAWL_SQL = f"""
+WITH obs AS ({_WITH_VIN}),
+marked AS (
+  SELECT *, CASE WHEN date_diff('microsecond', lag(seen_at) OVER stay, seen_at) <= 2592000000000 THEN 0 ELSE 1 END AS starts
+  FROM obs WINDOW stay AS (PARTITION BY vin, dealer_id ORDER BY seen_at, obs_id)
+),
+periods AS (
+  SELECT *, sum(starts) OVER (PARTITION BY vin, dealer_id ORDER BY seen_at, obs_id) AS period FROM marked
+)
+SELECT vin, dealer_id,
+       last(stock_num ORDER BY seen_at, obs_id) FILTER (WHERE stock_num IS NOT NULL) AS stock_num,
+       CAST(min(seen_at) AS DATE) AS first_seen, CAST(max(seen_at) AS DATE) AS last_seen,
+       last(msrp ORDER BY seen_at, obs_id) FILTER (WHERE msrp IS NOT NULL AND NOT isnan(msrp)) AS msrp,
+       last(ask_price ORDER BY seen_at, obs_id) FILTER (WHERE ask_price IS NOT NULL AND NOT isnan(ask_price)) AS ask_price,
+       last(mileage ORDER BY seen_at, obs_id) FILTER (WHERE mileage IS NOT NULL AND NOT isnan(mileage)) AS mileage,
+       date_diff('day', CAST(min(seen_at) AS DATE), CAST(max(seen_at) AS DATE)) AS days_on_market,
+       count(*) AS n_obs
+FROM periods GROUP BY vin, dealer_id, period
+"""
+
+PREDICTION_BACKTEST_SQL = f"""
+WITH hits AS (
+  SELECT CAST(date_trunc('month', o.seen_at) AS DATE) AS month, s.predicted_price - o.ask_price AS error
+  FROM cars_served AS s JOIN ({DISTINCT_OBSERVATIONS_SQL}) AS o ON o.vin = s.vin
+  WHERE s.predicted_price IS NOT NULL AND NOT isnan(s.predicted_price)
+    AND o.ask_price IS NOT NULL AND NOT isnan(o.ask_price) AND CAST(o.seen_at AS DATE) > s.lastseen
+  QUALIFY row_number() OVER (PARTITION BY s.vin, date_trunc('month', o.seen_at) ORDER BY o.seen_at DESC, o.obs_id DESC) = 1
+)
+SELECT month, count(*) AS vehicles, sqrt(avg(error * error)) AS rmse, avg(error) AS mean_error
+FROM hits GROUP BY month
+"""
