@@ -22,6 +22,8 @@ from forecourt.workspace import new_job_dir
 
 #: Documents whose most likely language is less likely than this are rejected.
 LEAST_SCORE = 0.5
+#: Documents that share at least this much of their shingles, in percent, are near duplicates.
+NEAR_PERCENT = 80
 
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _kept(docs, near_groups(docs))
+    return _kept(docs, near_groups(docs, NEAR_PERCENT))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

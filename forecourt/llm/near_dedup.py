@@ -9,13 +9,15 @@ list is. The sketch of the union estimates each candidate's similarity. Candidat
 well below the threshold fall away, and the rest tie documents into clusters, inside
 which all pairs are compared on their full sets, block by block.
 
-Two documents at the threshold share no run with a probability below 1e-8 (none if
-their sets fit in the sketch).
+Two documents at a threshold of 85% share no run with a probability below 1e-8, at 80%
+below 1e-5 (none if their sets fit in the sketch). Sets of four and five values, which
+an odd one may leave without a run, are also listed by each four of their values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ from forecourt.llm.tables import Scratch
 #: Values in a sketch, those of them that the index covers, and values by which the index sorts.
 SKETCH, INDEXED, SORTED = 64, 40, 6
 RUN = 3
+#: The least similarity, in percent, for which the index is made.
+LEAST_PERCENT = 80
 #: How far below the threshold an estimate may lie (over five standard errors of the sketch).
 SLACK = 0.25
 #: Documents and shingles in a block; all pairs of two blocks are compared in one task.
@@ -62,6 +66,10 @@ def _index_neighbours(sets: DataFrame) -> DataFrame:
                 raw = np.append(high, np.full(SORTED, 0xFFFFFFFF, dtype=">u4")).tobytes()
                 keys += [raw[4 * i : 4 * (i + SORTED)] for i in range(places)]
                 docs += [doc] * places
+                if len(high) in (4, 5):
+                    fours = [np.array(four, dtype=">u4").tobytes() + b"\0" * 4 * (SORTED - 4) for four in combinations(high, 4)]
+                    keys += fours
+                    docs += [doc] * len(fours)
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(docs, pa.int64())], names=["run", "doc_id"])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,16 +164,18 @@ def near_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     doc_id of the group) and kept (whether the document is that one). Words are lower-cased
     (A-Z); a text of one to four words is one shingle, and a NULL text or one without words
     is linked with nothing. Rows that repeat a doc_id count as one document; a NULL doc_id
-    is linked with nothing and kept.
+    is linked with nothing and kept. ``percent`` is LEAST_PERCENT or more.
     """
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must lie between {LEAST_PERCENT} and 100, got {percent}")
     scratch = Scratch(docs.sparkSession, "near-dedup")
     sketches = scratch.keep(_sketches(docs), "sketches")
     same = ["n_shingles", "total", "parity"]
     classes = scratch.keep(
         sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id")), "classes"
     )
-    # a set of up to five shingles is this similar to equal ones only
-    firsts = classes.where("n_shingles > 5").select(F.col("first_id").alias("doc_id"), *same)
+    # smaller sets are this similar to equal ones only
+    firsts = classes.where((F.col("n_shingles") + 1) * percent <= F.col("n_shingles") * 100).select(F.col("first_id").alias("doc_id"), *same)
     sets = scratch.keep(sketches.join(firsts, ["doc_id", *same], "left_semi").dropDuplicates(["doc_id"]), "sets")
     likely = _likely(_index_neighbours(sets), sets, percent / 100 - SLACK)
     clusters = connected_components(likely, scratch, "clusters")

@@ -34,15 +34,24 @@ def _shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_groups_match_all_pairs(spark):
-    sets = [_shingles(t) for t in cases.texts()]
+def _short_texts():
+    """Texts of eight and nine words that differ by a word at either end."""
+    words = [cases.prose(seed, 9).split() for seed in range(50, 75)]
+    return [" ".join(part) for w in words for part in (w, w[1:], w[:-1])]
+
+
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_groups_match_all_pairs(spark, percent):
+    texts = cases.texts() + _short_texts()
+    sets = [_shingles(t) for t in texts]
     root = list(range(len(sets)))
     for _ in sets:
         for a, one in enumerate(sets):
             for b, other in enumerate(sets):
-                if one and other and 100 * len(one & other) >= 85 * len(one | other):
+                if one and other and 100 * len(one & other) >= percent * len(one | other):
                     root[a] = root[b] = min(root[a], root[b])
-    found = rows(near_groups(cases.documents(spark)))
+    short = spark.createDataFrame(list(enumerate(_short_texts(), len(cases.texts()))), "doc_id long, text string")
+    found = rows(near_groups(cases.documents(spark).select("doc_id", "text").union(short), percent))
     assert [found[i]["component_id"] for i in range(len(sets))] == root
     assert [found[i]["n_shingles"] for i in range(len(sets))] == [len(s) for s in sets]
 
