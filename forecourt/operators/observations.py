@@ -7,6 +7,8 @@ copies are identical and need no separate de-duplication shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,16 +94,21 @@ def heavy_hitter_dealers(obs: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Dealers holding at least ``min_share`` of all distinct observations, with their counts.
 
     Counting distinct (dealer_id, obs_id) pairs is two partial aggregates, so a
-    dealer sending a large share of the crawl is reduced in every task. The
-    total is a scalar from a partial aggregate of the per-dealer counts. The
+    dealer sending a large share of the crawl is reduced in every task. The same
+    aggregate gives the total as a row of its own. No more than 1 / ``min_share``
+    dealers can qualify, so only that many of the largest meet the total. The
     counts are exact, which meets any error bound.
     """
-    per_dealer = (
-        obs.select("dealer_id", "obs_id").distinct()
-        .groupBy("dealer_id").agg(F.count(F.lit(1)).alias("observations_est"))
+    counts = obs.select("dealer_id", "obs_id").distinct().rollup("dealer_id").agg(
+        F.count(F.lit(1)).alias("observations_est"), F.grouping("dealer_id").alias("_all")
+    )
+    largest = counts.orderBy(F.col("_all").desc(), F.col("observations_est").desc()).limit(math.ceil(1 / min_share) + 1)
+    total = F.max(F.when(F.col("_all") == 1, F.col("observations_est"))).over(Window.partitionBy(F.lit(1)))
+    return (
+        largest.withColumn("_total", total)
+        .filter((F.col("_all") == 0) & (F.col("observations_est") >= F.lit(min_share) * F.col("_total")))
+        .select("dealer_id", "observations_est")
     )
-    total = per_dealer.agg(F.sum("observations_est")).scalar()
-    return per_dealer.filter(F.col("observations_est") >= F.lit(min_share) * total)
 
 
 def price_drop_summary(obs: DataFrame) -> DataFrame:
