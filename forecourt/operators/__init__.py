@@ -3,6 +3,7 @@
 - ``cleaning``: typing feed text, completeness, dates, the per-VIN winner and merges
 - ``summary``: stock summaries, key checks, top-k, RMSE, prediction bias
 - ``sketches``: approximate quantiles and distinct counts
+- ``comparables``: asking prices against vehicles of the same model and similar mileage
 - ``quality``: rejected rows and repeated VINs in the raw feed
 - ``model``: feature rows, the VIN-hash split, the forest pipeline, scoring
 - ``serving``: serving rows, request validation, price gaps, changes, upserts

@@ -69,7 +69,7 @@ def listing_dates(raw: DataFrame) -> DataFrame:
 _NULL_DAY = 2**31 - 1
 
 
-def winner_key() -> Column:
+def winner_key(then=()) -> Column:
     """Ordering key of the cleaning winner rule; the smallest key wins.
 
     Latest last_seen, then earliest first_seen (NULL dates lose), then lowest
@@ -77,7 +77,8 @@ def winner_key() -> Column:
     (NULL last). Dates become day numbers (negated for last_seen) with NULL as
     the largest value, so each is one integer field. The key holds every
     listing field, so the winning row is rebuilt from its key alone and the
-    aggregate carries nothing else.
+    aggregate carries nothing else. Rows that still tie are ordered by the
+    columns ``then``, lowest first and NULL last.
     """
     return F.struct(
         F.coalesce(-F.unix_date(F.col("last_seen")), F.lit(_NULL_DAY)).alias("last_day"),
@@ -90,6 +91,7 @@ def winner_key() -> Column:
         F.col("mileage"),
         F.col("stock_num").isNull().alias("stock_null"),
         F.col("stock_num"),
+        *[part for c in then for part in (F.col(c).isNull().alias(f"{c}_null"), F.col(c))],
     )
 
 
@@ -98,15 +100,16 @@ def _day(number: Column, negated: bool) -> Column:
     return F.when(number != F.lit(_NULL_DAY), F.date_from_unix_date(day))
 
 
-def keep_winners(df: DataFrame, key: str = "vin") -> DataFrame:
+def keep_winners(df: DataFrame, key: str = "vin", then=()) -> DataFrame:
     """One row per ``key`` (all NULL keys forming one): the row with the smallest winner key.
 
     Input needs the columns of a typed, date-parsed listing. Output has the
-    cleaned listing columns, days_on_market recomputed from the winner's dates.
+    cleaned listing columns, days_on_market recomputed from the winner's dates,
+    and the columns ``then``, which settle ties.
     Planned as a two-phase aggregate, so duplicates within a partition are
     merged before the shuffle on ``key``.
     """
-    best = df.groupBy(key).agg(F.min(winner_key()).alias("w"))
+    best = df.groupBy(key).agg(F.min(winner_key(then)).alias("w"))
     first = _day(F.col("w.first_day"), negated=False)
     last = _day(F.col("w.last_day"), negated=True)
     return best.select(
@@ -118,6 +121,7 @@ def keep_winners(df: DataFrame, key: str = "vin") -> DataFrame:
         F.col("w.ask_price").alias("ask_price"),
         F.col("w.mileage").alias("mileage"),
         days_between(first, last).alias("days_on_market"),
+        *[F.col(f"w.{c}").alias(c) for c in then],
     )
 
 
@@ -135,14 +139,15 @@ def complete_number_text(raw: DataFrame, cols=tuple(NUMBER_FIELDS)) -> DataFrame
     return raw.filter(condition)
 
 
-def prepare_listings(raw: DataFrame) -> DataFrame:
-    """Raw text rows to typed, complete, date-parsed rows (before choosing winners)."""
-    complete = type_raw_listings(complete_number_text(raw))
+def prepare_listings(raw: DataFrame, keep=()) -> DataFrame:
+    """Raw text rows to typed, complete, date-parsed rows (before choosing winners), with the columns ``keep``."""
+    complete = type_raw_listings(complete_number_text(raw), keep)
     return complete.select(
         "vin", "stock_num",
         parse_listing_date("first_seen").alias("first_seen"),
         parse_listing_date("last_seen").alias("last_seen"),
         *NUMBER_FIELDS,
+        *keep,
     )
 
 

@@ -74,15 +74,17 @@ def price_pipeline(seed: int = SEED, **overrides) -> Pipeline:
     return Pipeline(stages=[assembler, forest])
 
 
-def fit_price_model(train: DataFrame, num_partitions: int, seed: int = SEED, key: str = "vin") -> PipelineModel:
+def fit_price_model(train: DataFrame, num_partitions: int, seed: int = SEED, key: str = "vin",
+                    **overrides) -> PipelineModel:
     """Fit the pipeline on training rows (columns of :func:`model_rows`).
 
     Rows are hash-partitioned by ``key`` into ``num_partitions`` and sorted
     within each partition first: MLlib's bootstrap draws per partition, so a
     fixed layout makes a refit on the same rows give the same forest.
+    ``overrides`` replace forest settings.
     """
     laid_out = train.repartition(num_partitions, key).sortWithinPartitions(key)
-    return price_pipeline(seed).fit(laid_out)
+    return price_pipeline(seed, **overrides).fit(laid_out)
 
 
 def predict_price(model: PipelineModel, df: DataFrame, out_col: str = "predicted_price") -> DataFrame:
@@ -114,6 +116,26 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def fold_number(folds: int, key: str = "vin", seed: int = SEED) -> Column:
+    """The key's fold, from 0 on: a hash that is independent of the train/test split's."""
+    return F.pmod(F.xxhash64(F.lit("fold"), F.lit(seed), F.col(key)), F.lit(folds))
+
+
+def prediction_rmse(scored: DataFrame) -> float | None:
+    """Root mean squared difference of prediction and label; None without rows."""
+    return scored.agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("label"), 2)))).first()[0]
+
+
+def cross_validated_rmse(train: DataFrame, folds: int, num_partitions: int, seed: int = SEED, **overrides) -> float | None:
+    """Error over all training rows, each predicted by a forest fitted on the other folds (column ``fold``)."""
+    held_out = None
+    for fold in range(folds):
+        fitted = fit_price_model(train.filter(F.col("fold") != fold), num_partitions, seed, **overrides)
+        scored = predict_price(fitted, train.filter(F.col("fold") == fold), out_col="prediction")
+        held_out = scored if held_out is None else held_out.unionByName(scored)
+    return prediction_rmse(held_out)
+
+
 def regression_metrics(test: DataFrame, train_label_mean: Column) -> DataFrame:
     """One row over scored test rows: n_test, rmse, baseline_rmse (predicting the
     training mean) and the population standard deviation of the test labels."""

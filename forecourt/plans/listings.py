@@ -6,13 +6,14 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import cleaning, quality, sketches, summary
+from forecourt.operators import cleaning, comparables, quality, sketches, summary
 from forecourt.sources import read_stage, read_table, write_stage
 from forecourt.workspace import new_job_dir
 
 LISTINGS_TABLE = "car_listings"
 CLEANED_STAGE = "stage1/cleaned_listings"
 SUMMARY_STAGE = "stage3/stock_summary"
+VEHICLES_STAGE = "stage1/typed_vehicles"
 REJECTS_STAGE = "quarantine/listing_rejects"
 
 
@@ -90,6 +91,16 @@ def approx_distinct_vins_by_dealer_job(spark: SparkSession, data_dir: str) -> Da
     return sketches.approx_distinct_vins_by_dealer(raw_listings(spark, data_dir))
 
 
+def price_vs_comparables_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every cleaned listing's asking price against the mean of its model at similar mileage.
+
+    The comparison reads the vehicles twice, so they are cleaned once and written first.
+    """
+    path = posixpath.join(out_dir or new_job_dir(spark, "price_vs_comparables"), VEHICLES_STAGE)
+    write_stage(comparables.typed_vehicles(raw_listings(spark, data_dir)), path)
+    return comparables.price_vs_comparables(read_stage(spark, path))
+
+
 def stage_roundtrip_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned listings to a stage folder (replacing it) and read them back."""
     out = out_dir or new_job_dir(spark, "stage_roundtrip")

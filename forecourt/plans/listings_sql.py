@@ -117,3 +117,35 @@ FROM ({CLEAN_LISTINGS_SQL}) AS cleaned
 GROUP BY vin
 HAVING vin IS NULL OR count(*) > 1
 """
+
+# Cleaned listings with brand, model and whole mileage; ties go to the lowest brand, then model.
+_TYPED_VEHICLES = f"""
+SELECT vin, brand_name, model_name, ask_price, round_even(mileage, 0) AS miles
+FROM (
+  SELECT NULLIF(vin, '') AS vin, NULLIF(stock_num, '') AS stock_num,
+         {_DATE_OF.format(c="first_seen")} AS first_seen, {_DATE_OF.format(c="last_seen")} AS last_seen,
+         {_NUMBER_OF.format(c="msrp")} AS msrp, {_NUMBER_OF.format(c="ask_price")} AS ask_price,
+         {_NUMBER_OF.format(c="mileage")} AS mileage,
+         NULLIF(brand_name, '') AS brand_name, NULLIF(model_name, '') AS model_name
+  FROM car_listings
+) AS typed
+WHERE NOT isnan(msrp) AND NOT isnan(ask_price) AND NOT isnan(mileage)
+QUALIFY row_number() OVER (
+  PARTITION BY vin
+  ORDER BY last_seen DESC NULLS LAST, first_seen ASC NULLS LAST, ask_price, msrp, mileage,
+           stock_num ASC NULLS LAST, brand_name ASC NULLS LAST, model_name ASC NULLS LAST) = 1
+"""
+
+PRICE_VS_COMPARABLES_SQL = f"""
+WITH vehicles AS (
+  SELECT *, row_number() OVER () AS id FROM ({_TYPED_VEHICLES}) AS winners
+  WHERE brand_name IS NOT NULL AND model_name IS NOT NULL AND isfinite(miles) AND isfinite(ask_price)
+)
+SELECT own.vin, own.brand_name, own.model_name, own.ask_price, count(other.id) AS n_comparables,
+       avg(other.ask_price) AS avg_price, own.ask_price - avg(other.ask_price) AS price_gap
+FROM vehicles AS own
+LEFT JOIN vehicles AS other
+  ON own.brand_name = other.brand_name AND own.model_name = other.model_name
+ AND abs(own.miles - other.miles) <= 10000 AND own.id <> other.id
+GROUP BY own.id, own.vin, own.brand_name, own.model_name, own.ask_price
+"""

@@ -103,3 +103,25 @@ SELECT total AS rows_to_publish, null_keys, repeated_keys, null_keys + repeated_
        CASE WHEN null_keys + repeated_keys = 0 THEN total ELSE (SELECT count(*) FROM cars_served) END AS rows_served
 FROM report
 """
+
+# cars_served after all observations that are not older than their row.
+UPDATED_SERVING_SQL = """
+WITH applying AS (
+  SELECT o.* FROM listing_observations AS o JOIN cars_served AS s USING (vin)
+  WHERE s.lastseen IS NULL OR CAST(o.seen_at AS DATE) >= s.lastseen
+), latest AS (
+  SELECT vin, CAST(max(seen_at) AS DATE) AS day,
+         arg_max(stock_num, (seen_at, obs_id)) FILTER (stock_num IS NOT NULL) AS stocknum,
+         arg_max(ask_price, (seen_at, obs_id)) FILTER (isfinite(ask_price)) AS price,
+         arg_max(mileage, (seen_at, obs_id)) FILTER (isfinite(mileage)) AS mileage,
+         arg_max(msrp, (seen_at, obs_id)) FILTER (isfinite(msrp)) AS msrp
+  FROM applying GROUP BY vin
+)
+SELECT s.vin, coalesce(l.stocknum, s.stocknum) AS stocknum, s.firstseen, coalesce(l.day, s.lastseen) AS lastseen,
+       coalesce(l.msrp, s.msrp) AS msrp, coalesce(l.price, s.price) AS price,
+       coalesce(CAST(round_even(l.mileage, 0) AS BIGINT), s.mileage) AS mileage,
+       CASE WHEN l.vin IS NULL THEN s.days_on_market
+            ELSE CAST(date_diff('day', s.firstseen, l.day) AS INTEGER) END AS days_on_market,
+       s.predicted_price
+FROM cars_served AS s LEFT JOIN latest AS l ON s.vin = l.vin
+"""

@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 import posixpath
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -36,6 +37,9 @@ MODEL_STAGE = "stage2/price_model"
 # how rows are laid out, so both are fixed and never follow the size of the cluster.
 TRAINING_PARTITION_ROWS = 500_000
 MIN_TRAINING_PARTITIONS = 8
+# Settings that tuning compares, as (depth, trees), the simplest first, and its number of folds.
+TUNED_SETTINGS = [(5, 20), (5, 50), (10, 20), (10, 50)]
+TUNING_FOLDS = 3
 
 
 @dataclass
@@ -208,6 +212,36 @@ def model_roundtrip_job(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+def tune_price_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare forest sizes by cross-validation on the training rows; test the best on the held-out rows.
+
+    One row per setting with its cross-validated error. The setting with the lowest one is
+    selected (ties: lower depth, then fewer trees), fitted again on all training rows and
+    saved, and only its row has the error on the test rows.
+    """
+    out = out_dir or new_job_dir(spark, "tune_price_model")
+    path = posixpath.join(out, "stage2/model_rows")
+    rows = model.model_rows(cleaning.clean_listings(raw_listings(spark, data_dir)))
+    write_stage(model.train_test_split(rows).withColumn("fold", model.fold_number(TUNING_FOLDS)), path)
+    rows = read_stage(spark, path)
+    train, parts = rows.filter("is_train"), partitions_for(rows.count())
+
+    def error(setting):
+        depth, trees = setting
+        return model.cross_validated_rmse(train, TUNING_FOLDS, parts, maxDepth=depth, numTrees=trees)
+
+    with ThreadPoolExecutor(len(TUNED_SETTINGS)) as pool:
+        errors = dict(zip(TUNED_SETTINGS, pool.map(error, TUNED_SETTINGS)))
+    best = min(TUNED_SETTINGS, key=lambda setting: (errors[setting], setting))
+    fitted = model.fit_price_model(train, parts, maxDepth=best[0], numTrees=best[1])
+    model.save_model(fitted, posixpath.join(out, MODEL_STAGE))
+    test_rmse = model.prediction_rmse(model.predict_price(fitted, rows.filter("not is_train"), out_col="prediction"))
+    return spark.createDataFrame(
+        [(*s, errors[s], s == best, test_rmse if s == best else None) for s in TUNED_SETTINGS],
+        "max_depth int, num_trees int, cv_rmse double, selected boolean, test_rmse double",
+    )
+
+
 def transform(spark: SparkSession, raw: DataFrame, out_dir: str, seed: int = model.SEED) -> TrainingRun:
     """The whole transform stage over raw feed rows: clean, train and score, summarise.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.plans.archives import ARCHIVES_TABLE, archive_feed_fields
 from forecourt.plans.listings import CLEANED_STAGE
-from forecourt.streaming.common import batch_writer, run, stream_table
+from forecourt.streaming.common import run, stream_table, update_writer
 from forecourt.streaming.listings import cleaned_updates, compact_cleaned
 from forecourt.workspace import new_job_dir
 
@@ -38,7 +38,7 @@ def stream_archive_folder(spark: SparkSession, path: str, max_files_per_trigger:
 def start_archive_clean_stream(archives: DataFrame, sink: str, checkpoint: str, **trigger):
     """Unpack each batch of arriving archives and merge its listings into the per-VIN state."""
     updates = cleaned_updates(archive_feed_fields(archives))
-    writer = updates.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
+    writer = updates.writeStream.outputMode("update").foreachBatch(update_writer(sink, ["vin"]))
     return run(writer, checkpoint, **trigger)
 
 

@@ -19,7 +19,7 @@ from forecourt.plans.listings import CLEANED_STAGE, LISTINGS_TABLE
 from forecourt.schemas import CLEAN_COLUMNS, FEED_TEXT_SCHEMA
 from forecourt.sources import read_stage, write_stage
 from forecourt.sources.feed import CSV_OPTIONS
-from forecourt.streaming.common import batch_writer, latest_by_key, read_batches, run, stream_table
+from forecourt.streaming.common import latest_by_key, read_updates, run, stream_table, update_writer
 from forecourt.workspace import new_job_dir
 
 
@@ -42,7 +42,7 @@ def cleaned_updates(feed_text: DataFrame) -> DataFrame:
 
 def start_clean_stream(feed_text: DataFrame, sink: str, checkpoint: str, **trigger):
     """Start cleaning a stream of raw feed rows into per-VIN state, writing each batch's updated winners to ``sink``."""
-    writer = cleaned_updates(feed_text).writeStream.outputMode("update").foreachBatch(batch_writer(sink))
+    writer = cleaned_updates(feed_text).writeStream.outputMode("update").foreachBatch(update_writer(sink, ["vin"]))
     return run(writer, checkpoint, **trigger)
 
 
@@ -50,7 +50,7 @@ def read_cleaned(spark: SparkSession, sink: str) -> DataFrame:
     """The current cleaned table: each VIN's winner from its latest batch (NULL VINs as one)."""
     from forecourt.schemas import CLEAN_LISTING_SCHEMA
 
-    return latest_by_key(read_batches(spark, sink, CLEAN_LISTING_SCHEMA), ["vin"]).select(*CLEAN_COLUMNS)
+    return latest_by_key(read_updates(spark, sink, CLEAN_LISTING_SCHEMA), ["vin"]).select(*CLEAN_COLUMNS)
 
 
 def compact_cleaned(spark: SparkSession, sink: str, table_path: str) -> DataFrame:

@@ -120,3 +120,19 @@ def test_training_into_a_shared_folder_never_mixes_tables(spark, tmp_path):
     training.run_training(spark, second, str(tmp_path / "out"))
     cleaned = training.feature_table_job(spark, first).count()
     assert cleaned <= training.score_listings_job(spark, first).count() < 2 * cleaned + 1000
+
+
+def test_tuning_selects_the_lowest_cross_validated_error(spark, sf0001, out_dir):
+    rows = training.tune_price_model_job(spark, sf0001, out_dir).collect()
+    assert [(r["max_depth"], r["num_trees"]) for r in rows] == [(5, 20), (5, 50), (10, 20), (10, 50)]
+    best = min(rows, key=lambda r: (r["cv_rmse"], r["max_depth"], r["num_trees"]))
+    assert [r["selected"] for r in rows] == [r is best for r in rows]
+    assert [r["test_rmse"] is not None for r in rows] == [r is best for r in rows]
+
+    # the reported error is that of a forest fitted on all training rows, and the saved one is that forest
+    used = spark.read.parquet(os.path.join(out_dir, "stage2/model_rows"))
+    saved = model.load_model(os.path.join(out_dir, training.MODEL_STAGE))
+    scored = model.predict_price(saved, used.filter("not is_train"), out_col="prediction")
+    assert abs(model.prediction_rmse(scored) - best["test_rmse"]) < 1e-6
+    label_sd = used.filter("is_train").selectExpr("stddev_pop(label)").first()[0]
+    assert all(r["cv_rmse"] < label_sd for r in rows)

@@ -4,7 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from forecourt.plans import listings_sql, observations_sql, quotes_sql
+from forecourt.plans import listings_sql, observations_sql, quotes_sql, serving_sql
 from forecourt.plans.archives import ARCHIVES_TABLE
 from forecourt.plans.listings import LISTINGS_TABLE
 from forecourt.plans.observations import OBSERVATIONS_TABLE
@@ -14,8 +14,9 @@ from forecourt.streaming import archives as stream_archives
 from forecourt.streaming import listings as stream_listings
 from forecourt.streaming import observations as stream_obs
 from forecourt.streaming import quotes as stream_quotes
-from forecourt.streaming.common import stream_table
-from tests.helpers import assert_same_rows
+from forecourt.streaming import serving as stream_serving
+from forecourt.streaming.common import latest_by_key, read_updates, stream_table, update_writer
+from tests.helpers import assert_same_as_rows, assert_same_rows
 
 
 def land_in_files(src_dir, name, dest_dir, parts, order_by=None):
@@ -146,3 +147,28 @@ def test_daily_counts_keep_days_behind_a_future_one(spark, tmp_path):
     feed = spark.readStream.schema(rows.select(*OBSERVATION_COLUMNS).schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
     start_daily_counts(feed, str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
     assert read_daily_counts(spark, str(tmp_path / "sink"), feed.schema).count() == 3
+
+
+def test_serving_updates_restart(spark, sf001, tmp_path):
+    published = served(spark, sf001)
+
+    def start(obs, sink, ckpt):
+        return stream_serving.start_serving_updates(obs, published, sink, ckpt)
+
+    sink = run_twice(spark, tmp_path, sf001, OBSERVATIONS_TABLE, start, None)
+    schema = spark.read.parquet(os.path.join(sf001, f"{OBSERVATIONS_TABLE}.parquet")).schema
+    assert_same_rows(stream_serving.read_updated_serving(spark, published, sink, schema),
+                     serving_sql.UPDATED_SERVING_SQL, sf001)
+
+
+def test_update_log_reads_the_base_and_later_batches_only(spark, tmp_path):
+    path, schema = str(tmp_path / "log"), "k string, v int"
+    write = update_writer(path, ["k"], compact_every=3)
+    batches = [[("a", 0), (None, 0)], [("b", 1)], [], [("a", 3)], [("c", 4)], [], [("b", 6)], [(None, 7)]]
+    for batch_id, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, schema), batch_id)
+    write(spark.createDataFrame(batches[6], schema), 6)
+    log = read_updates(spark, path, spark.createDataFrame([], schema).schema)
+    assert_same_as_rows(latest_by_key(log, ["k"]), [("a", 3), ("b", 6), ("c", 4), (None, 7)])
+    # the base holds one row for each of the four keys of batches 0 to 5, and two batches follow it
+    assert log.count() == 6
