@@ -10,27 +10,33 @@ well below the threshold fall away, and the rest tie documents into clusters, in
 which all pairs are compared on their full sets, block by block.
 
 Two documents at a threshold of 85% share no run with a probability below 1e-8, at 80%
-below 1e-5 (none if their sets fit in the sketch). Sets of four and five values, which
-an odd one may leave without a run, are also listed by each four of their values.
+below 1e-5 (none if their sets fit in the sketch). Many unrelated documents that share a
+common line can stand between two near copies in a list. Small sets have few lists, so
+those that fit in the sketch are listed by runs in several orders of their values. Sets of
+up to SHORT values are also listed by every subset that a similar set may share with them.
+Whatever stands in such a subset's list is alike enough to be a link from row to row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.components import connected_components
-from forecourt.llm.hashing import shingle_sets
+from forecourt.llm.hashing import mix, shingle_sets
 from forecourt.llm.tables import Scratch
 
 #: Values in a sketch, those of them that the index covers, and values by which the index sorts.
 SKETCH, INDEXED, SORTED = 64, 40, 6
 RUN = 3
+#: Orders in which sets smaller than a sketch are listed, and the most values of a set that is listed by its subsets.
+ORDERS, SHORT = 4, 13
 #: The least similarity, in percent, for which the index is made.
 LEAST_PERCENT = 80
 #: How far below the threshold an estimate may lie (over five standard errors of the sketch).
@@ -54,38 +60,60 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(sketch, "doc_id long, n_shingles long, total long, parity long, sketch binary")
 
 
-def _index_neighbours(sets: DataFrame) -> DataFrame:
+def _index_keys(values: np.ndarray, percent: int) -> list[bytes]:
+    """Sort keys of a sketch in the index; the first 4 * RUN bytes name the list."""
+    keys = []
+    for order in range(ORDERS if len(values) < SKETCH else 1):
+        ordered = np.sort(mix(values + np.uint64(order))) if order else values
+        high = (ordered[:INDEXED] >> np.uint64(32)).astype(">u4")
+        raw = np.append(high, np.full(SORTED, 0xFFFFFFFF, dtype=">u4")).tobytes()
+        keys += [raw[4 * i : 4 * (i + SORTED)] for i in range(len(high) - RUN + 1)]
+    if len(values) <= SHORT:
+        single = [value.tobytes() for value in values]
+        for missing in range(len(values) * (100 - percent) // 100 + 1):
+            keys += [blake2b(b"".join(kept), digest_size=4 * RUN).digest() for kept in combinations(single, len(values) - missing)]
+    return keys
+
+
+def _index_neighbours(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Pairs of documents (a, b) side by side in one of the index's lists."""
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, keys = [], []
             for doc, values in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                high = (np.frombuffer(values.as_buffer(), dtype=np.uint64)[:INDEXED] >> np.uint64(32)).astype(">u4")
-                places = max(0, len(high) - RUN + 1)
-                raw = np.append(high, np.full(SORTED, 0xFFFFFFFF, dtype=">u4")).tobytes()
-                keys += [raw[4 * i : 4 * (i + SORTED)] for i in range(places)]
-                docs += [doc] * places
-                if len(high) in (4, 5):
-                    fours = [np.array(four, dtype=">u4").tobytes() + b"\0" * 4 * (SORTED - 4) for four in combinations(high, 4)]
-                    keys += fours
-                    docs += [doc] * len(fours)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(docs, pa.int64())], names=["run", "doc_id"])
+                mine = _index_keys(np.frombuffer(values.as_buffer(), dtype=np.uint64), percent)
+                keys += mine
+                docs += [doc] * len(mine)
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(docs, pa.int64())], names=["key", "doc_id"])
+
+    def found_rows(rows: list[tuple[int, int | None, bytes | None]]) -> pa.RecordBatch:
+        columns = zip(*rows, strict=True) if rows else [()] * 3
+        kinds = (pa.int64(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["a", "b", "edge"])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, doc = b"", None
+        """Pairs within a partition, and its first and last row with their keys."""
+        key, doc = None, None
         for batch in batches:
             found = set()
             for here, other in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                if here[: 4 * RUN] == key[: 4 * RUN] and other != doc:
-                    found.add((min(doc, other), max(doc, other)))
+                if key is None:
+                    yield found_rows([(other, None, here)])
+                elif here[: 4 * RUN] == key[: 4 * RUN] and other != doc:
+                    found.add((min(doc, other), max(doc, other), None))
                 key, doc = here, other
-            a, b = zip(*sorted(found), strict=True) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+            yield found_rows(list(found))
+        if key is not None:
+            yield found_rows([(doc, None, key)])
 
-    index = sets.select("doc_id", "sketch").mapInArrow(runs, "run binary, doc_id long")
-    ordered = index.repartitionByRange("run", "doc_id").sortWithinPartitions("run", "doc_id")
-    return ordered.mapInArrow(neighbours, "a long, b long").distinct()
+    index = sets.select("doc_id", "sketch").mapInArrow(listed, "key binary, doc_id long")
+    ordered = index.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+    found = scratch.keep(ordered.mapInArrow(neighbours, "a long, b long, edge binary"), "neighbours")
+    # a list that goes on in the next partition: its last row here meets its first row there
+    before = F.lag("a").over(Window.partitionBy(F.substring("edge", 1, 4 * RUN)).orderBy("edge", "a"))
+    across = found.where("edge is not null").select("a", before.alias("b")).where("a != b")
+    return found.where("edge is null").select("a", "b").union(across.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
 
 
 def estimated_similarity(one: np.ndarray, other: np.ndarray) -> float:
@@ -177,7 +205,7 @@ def near_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     # smaller sets are this similar to equal ones only
     firsts = classes.where((F.col("n_shingles") + 1) * percent <= F.col("n_shingles") * 100).select(F.col("first_id").alias("doc_id"), *same)
     sets = scratch.keep(sketches.join(firsts, ["doc_id", *same], "left_semi").dropDuplicates(["doc_id"]), "sets")
-    likely = _likely(_index_neighbours(sets), sets, percent / 100 - SLACK)
+    likely = _likely(_index_neighbours(sets, percent, scratch), sets, percent / 100 - SLACK)
     clusters = connected_components(likely, scratch, "clusters")
     members = clusters.select(F.col("node").alias("doc_id"), F.col("root").alias("cluster")).unionByName(
         clusters.select(F.col("root").alias("doc_id"), F.col("root").alias("cluster")).distinct()

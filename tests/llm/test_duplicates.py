@@ -5,9 +5,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from forecourt.llm import repeats
+from forecourt.llm import near_dedup, repeats
 from forecourt.llm.exact_dedup import exact_groups
 from forecourt.llm.near_dedup import near_groups
+from forecourt.llm.tables import Scratch
 from tests.llm import cases
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -56,6 +57,28 @@ def test_near_groups_match_all_pairs(spark, percent):
     assert [found[i]["n_shingles"] for i in range(len(sets))] == [len(s) for s in sets]
 
 
+@pytest.mark.parametrize(("percent", "common", "own", "cut"), [(85, 9, 2, 1), (80, 11, 3, 2)])
+def test_short_near_copies_are_found_in_a_crowd(spark, percent, common, own, cut):
+    """Thousands of texts share a line; some have a copy that lacks their last words."""
+    line = [f"line{i}" for i in range(common)]
+    crowd = [" ".join(line + [f"own{i}x{k}" for k in range(own)]) for i in range(3000)]
+    copies = [text.rsplit(" ", cut)[0] for text in crowd[:100]]
+    docs = spark.createDataFrame(list(enumerate(crowd + copies)), "doc_id long, text string")
+    found = rows(near_groups(docs, percent))
+    assert [found[i]["component_id"] for i in range(3100)] == [*range(3000), *range(100)]
+
+
+def test_lists_go_on_across_partitions(spark):
+    sketch = bytearray(np.array([5], dtype=np.uint64).tobytes())
+    sets = spark.createDataFrame([(i, sketch) for i in range(200)], "doc_id long, sketch binary")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pairs = near_dedup._index_neighbours(sets, 85, Scratch(spark, "lists")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {(i, i + 1) for i in range(199)} <= set(map(tuple, pairs))
+
+
 def _without_repeats(texts):
     seen, result = set(), []
     for text in texts:
