@@ -1,8 +1,10 @@
 """Packing documents into training sequences next to lexically similar ones.
 
-Documents are encoded once. Each task then takes its documents in shards and builds
-a BM25 inverted index over a shard's token ids, with document frequencies from the
-whole corpus. A seed document opens a sequence; its best unused neighbours fill it.
+Documents are encoded once and sorted over the whole corpus by their weightiest BM25
+terms, so that related ones stand together wherever they came from. Each task then takes
+its documents in shards and builds a BM25 inverted index over a shard's token ids, with
+document frequencies from the whole corpus. Related documents whose weightiest terms
+differ can still fall into different shards, and are then not found. A seed document opens a sequence; its best unused neighbours fill it.
 What no longer fits opens the next sequence, so sequences are full. The few tokens
 left at the end of a task are cut into powers of two, which need no padding.
 """
@@ -26,6 +28,8 @@ SHARD_DOCS = 2048
 SHARD_TOKENS = 1 << 22
 #: Terms of a seed document that query the index, the weightiest first.
 QUERY_TERMS = 24
+#: Terms by which documents are sorted, the weightiest first.
+SORT_TERMS = 4
 VOCABULARY = 1 << 16
 K1, B = 1.2, 0.75
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -43,7 +47,10 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def inverse_frequencies(encoded: DataFrame) -> tuple[np.ndarray, float]:
-    """BM25's inverse document frequency of every token id, and the mean length of a document."""
+    """BM25's inverse document frequency of every token id, and the mean length of a document.
+
+    An id that only one document has relates it to no other and weighs nothing.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(VOCABULARY + 2, dtype=np.int64)
@@ -60,7 +67,25 @@ def inverse_frequencies(encoded: DataFrame) -> tuple[np.ndarray, float]:
     found[sums["id"].to_numpy()] = sums["n"].to_numpy()
     n, tokens = found[VOCABULARY:]
     frequencies = found[:VOCABULARY]
-    return np.log1p((n - frequencies + 0.5) / (frequencies + 0.5)).astype(np.float32), tokens / max(n, 1)
+    weights = np.log1p((n - frequencies + 0.5) / (frequencies + 0.5)).astype(np.float32)
+    return np.where(frequencies > 1, weights, np.float32(0)), tokens / max(n, 1)
+
+
+def related_together(encoded: DataFrame, weights: np.ndarray, mean_length: float) -> DataFrame:
+    """The encoded documents, partitioned and sorted by their weightiest terms."""
+
+    def weightiest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for ids in batch.column(1):
+                ids = np.frombuffer(ids.as_buffer(), dtype="<u2")
+                terms, counts = np.unique(ids, return_counts=True)
+                scores = weights[terms] * counts / (counts + K1 * (1 - B + B * len(ids) / mean_length))
+                found.append(terms[np.argsort(-scores, kind="stable")[:SORT_TERMS]].astype(">u2").tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], names=["doc_id", "ids", "terms"])
+
+    placed = encoded.select("doc_id", "ids").mapInArrow(weightiest, "doc_id long, ids binary, terms binary")
+    return placed.repartitionByRange("terms", "doc_id").sortWithinPartitions("terms", "doc_id").select("doc_id", "ids")
 
 
 class ShardIndex:
@@ -182,4 +207,4 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
         out.finish()
         yield out.batch()
 
-    return encoded.mapInArrow(pack, _PIECE)
+    return related_together(encoded, weights, mean_length).mapInArrow(pack, _PIECE)

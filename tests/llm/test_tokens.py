@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -58,6 +59,26 @@ def test_packing_uses_every_id_once_without_gaps(spark):
     assert all(n <= SEQUENCE and n & (n - 1) == 0 for n in ends.values())
 
 
+def test_related_documents_share_sequences_wherever_they_stand(spark):
+    known = ENCODERS["byte_bpe_50k.json"].tokenizer.get_vocab()
+    words = sorted(w[1:] for w in known if w[0] == "Ġ" and len(w) > 5 and w[1:].isascii() and w[1:].isalpha())
+    dice = random.Random(1)
+    topics = [words[300 + 5 * i : 305 + 5 * i] for i in range(400)]
+    # made-up texts: each topic has one in the first half of the table and one in the second;
+    # all are longer than a sequence, so that each is asked for its neighbours
+    texts = [" ".join(["", *topic * 200, *dice.choices(words[:300], k=1200)]) for topic in topics * 2]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pieces = pack_documents(docs, path("byte_bpe_50k.json")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    used = [set() for _ in texts]
+    for r in pieces:
+        used[r["doc_id"]].add(r["sequence_id"])
+    assert sum(bool(used[i] & used[i + 400]) for i in range(400)) > 360
+
+
 def test_unigram_counts_match_the_library(spark):
     vocabulary = ranked_vocabulary(path("piece_bpe_32k.model"))
     model = Tokenizer(models.Unigram([("<unk>", 0.0), *vocabulary], 0, False))
