@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.exact_dedup import exact_groups
 from forecourt.llm.jobs import MIX_WEIGHTS
-from forecourt.llm.language import NO_LANGUAGE, predict_language, train_language_model
+from forecourt.llm.language import NO_LANGUAGE, has_letter, predict_language, train_language_model
 from forecourt.llm.mixing import mix_sources
 from forecourt.llm.near_dedup import near_groups
 from forecourt.llm.packing import pack_documents
@@ -33,8 +33,15 @@ def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or without a clear language."""
-    judged = predict_language(docs, train_language_model(docs))
+    """Drop documents without a letter or without a clear language.
+
+    Languages are learnt from the documents' own lang values. Where there are none to learn
+    from, every document that has a letter is kept.
+    """
+    model = train_language_model(docs)
+    if model is None:
+        return docs.where(has_letter(F.col("text")))
+    judged = predict_language(docs, model)
     clear = (F.col("lang_pred") != NO_LANGUAGE) & (F.col("score") >= LEAST_SCORE)
     return _kept(docs, judged.select("doc_id", clear.alias("kept")))
 

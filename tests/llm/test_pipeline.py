@@ -11,3 +11,9 @@ def test_stages_keep_columns_and_drop_copies(spark):
     ids = {r["doc_id"] for r in docs.collect()}
     assert not ids & {1, 2, 3, 4, 7, 8, 9, 18}
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() > 0
+
+
+def test_documents_without_known_languages_are_kept(spark):
+    docs = cases.documents(spark).selectExpr("doc_id", "text", "cast(null as string) lang")
+    kept = {r["doc_id"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert kept == {i for i, text in enumerate(cases.texts()) if any(c.isalpha() for c in text or "")}
