@@ -1,17 +1,16 @@
-"""Removing long passages that occur before, as suffix arrays with prefix doubling find them.
+"""Removing long passages that occur before, by anchors and hashes of fixed-length strings.
 
-A position is worth following only while the text that starts there is not unique.
-Prefix doubling therefore ranks positions by longer and longer strings and drops those
-that have become unique, until LENGTH bytes are reached. Three things keep the tables
-small:
+Prefix doubling would rank every position by longer and longer strings, each round from the
+ranks of the one before. That takes 864 million rows a round for half a gigabyte of text, so
+it is not used. Instead:
 
-- Ranks are names (hashes) of equal strings. Only equality matters here, not order.
-- The first round ranks ANCHOR bytes, at one position in about thirty: that with the
-  least name among those a string of LENGTH bytes can start its anchor at. Equal strings
-  choose equal anchors. Neighbouring strings with one anchor form a stretch.
+- Names are hashes of strings. Only equality matters here, not order.
+- ANCHOR bytes are named at one position in about thirty: that with the least name among
+  those a string of LENGTH bytes can start its anchor at. Equal strings choose equal
+  anchors. Neighbouring strings with one anchor form a stretch.
 - Stretches that are equal as a whole are settled as a whole. Only where equal anchors
   stand in different surroundings, at the ends of copied passages, are the LENGTH-byte
-  strings of a stretch ranked one by one.
+  strings of a stretch hashed from the text and compared one by one.
 """
 
 from __future__ import annotations
