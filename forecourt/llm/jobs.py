@@ -1,8 +1,8 @@
 """The corpus operators applied to the tables of a data folder.
 
-Each job takes the session and a folder that holds ``documents``, ``pages`` and
-``labels`` as ``<name>.parquet``, reads the whole table and returns one row per
-document, page or piece. Tokenizer files are looked up in the folder named by the
+Each job takes the session and a folder that holds ``documents``, ``pages``,
+``labels``, ``benchmark`` and ``embeddings`` as ``<name>.parquet``, reads the whole
+table and returns one row per document, page, piece or component. Tokenizer files are looked up in the folder named by the
 environment variable TOKENIZER_DIR.
 """
 
@@ -14,6 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.decontamination import find_leaks
 from forecourt.llm.exact_dedup import exact_groups
 from forecourt.llm.host_reputation import judge_urls
 from forecourt.llm.language import held_out, predict_language, train_language_model
@@ -24,6 +25,7 @@ from forecourt.llm.quality_ledger import BASE_POLICY, FULL_POLICY, passes, quali
 from forecourt.llm.repeats import remove_repeats
 from forecourt.llm.token_store import read_token_store, write_token_store
 from forecourt.llm.unigram_count import count_tokens, ranked_vocabulary
+from forecourt.llm.whitening import whiten
 from forecourt.sources.tables import read_table
 from forecourt.workspace import new_job_dir
 
@@ -97,3 +99,17 @@ def token_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = posixpath.join(new_job_dir(spark, "token-store"), "store")
     write_token_store(read_table(spark, data_dir, "documents"), folder, _tokenizer("word_bpe_49k.json"))
     return read_token_store(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stem from benchmark items, and a digest of these items' ids."""
+    leaks = find_leaks(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    return leaks.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def whitened_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four leading components of all of them, with unit variance."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
