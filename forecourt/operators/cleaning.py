@@ -110,9 +110,14 @@ def keep_winners(df: DataFrame, key: str = "vin", then=()) -> DataFrame:
     merged before the shuffle on ``key``.
     """
     best = df.groupBy(key).agg(F.min(winner_key(then)).alias("w"))
+    return best.select(*winner_columns(key), *[F.col(f"w.{c}").alias(c) for c in then])
+
+
+def winner_columns(key: str = "vin") -> list[Column]:
+    """The cleaned listing's columns, from its ``key`` and its winner key ``w``."""
     first = _day(F.col("w.first_day"), negated=False)
     last = _day(F.col("w.last_day"), negated=True)
-    return best.select(
+    return [
         F.col(key).alias("vin"),
         F.col("w.stock_num").alias("stock_num"),
         first.alias("first_seen"),
@@ -121,8 +126,7 @@ def keep_winners(df: DataFrame, key: str = "vin", then=()) -> DataFrame:
         F.col("w.ask_price").alias("ask_price"),
         F.col("w.mileage").alias("mileage"),
         days_between(first, last).alias("days_on_market"),
-        *[F.col(f"w.{c}").alias(c) for c in then],
-    )
+    ]
 
 
 def complete_number_text(raw: DataFrame, cols=tuple(NUMBER_FIELDS)) -> DataFrame:

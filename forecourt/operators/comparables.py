@@ -33,6 +33,8 @@ def _totals_in_reach(per_mile: DataFrame, reach: int) -> DataFrame:
     placed = per_mile.withColumn("offset", offset).withColumn("own_block", F.col("miles") - F.col("offset"))
     steps = F.array(*[F.lit(float(step)) for step in (-reach, 0, reach)])
     seen = placed.withColumn("step", F.explode(steps)).withColumn("block", F.col("own_block") + F.col("step"))
+    # next to a huge mileage the reach vanishes, and its neighbouring blocks are itself
+    seen = seen.filter((F.col("step") == 0) | (F.col("block") != F.col("own_block")))
 
     block = Window.partitionBy(*VEHICLE_TYPE, "block")
     up, down = block.orderBy("offset"), block.orderBy(F.desc("offset"))

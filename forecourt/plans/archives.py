@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import cleaning, summary
-from forecourt.plans.listings import CLEANED_STAGE, SUMMARY_STAGE, raw_listings
-from forecourt.sources import VersionedTable, archive_lines, archive_manifest, read_stage, read_table, split_feed_lines, write_stage
+from forecourt.plans.listing_store import ListingStore
+from forecourt.plans.listings import CLEANED_STAGE, raw_listings
+from forecourt.sources import archive_lines, archive_manifest, read_stage, read_table, split_feed_lines, write_stage
 from forecourt.sources.archives import archive_data_lines
 from forecourt.workspace import new_job_dir
 
@@ -53,55 +54,62 @@ def clean_from_archives_job(spark: SparkSession, data_dir: str, out_dir: str | N
     return read_stage(spark, path)
 
 
-def merge_into_cleaned(spark: SparkSession, cleaned_path: str, incoming_text: DataFrame) -> DataFrame:
-    """Upsert feed rows (text fields) by VIN into the versioned cleaned table at ``cleaned_path``."""
-    table = VersionedTable(spark, cleaned_path)
-    table.replace(cleaning.merge_listings(table.read(), cleaning.prepare_listings(incoming_text)))
-    return table.read()
+def _store(spark: SparkSession, data_dir: str, out_dir: str) -> ListingStore:
+    """A listing store under ``out_dir`` that holds the main feed."""
+    store = ListingStore(spark, out_dir)
+    store.load_feed(raw_listings(spark, data_dir))
+    return store
 
 
-def clean_main_feed(spark: SparkSession, data_dir: str, cleaned_path: str) -> DataFrame:
-    """Clean the main feed into a new version of the table at ``cleaned_path``."""
-    table = VersionedTable(spark, cleaned_path)
-    table.replace(cleaning.clean_listings(raw_listings(spark, data_dir)))
-    return table.read()
+def merged_store(spark: SparkSession, data_dir: str, out_dir: str) -> ListingStore:
+    """A listing store under ``out_dir`` that holds the main feed and all received archives."""
+    store = _store(spark, data_dir, out_dir)
+    store.merge(archive_feed_fields(archives(spark, data_dir)))
+    return store
 
 
 def merge_archive_batch_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the main feed, then upsert the listings of all received archives into it."""
-    path = posixpath.join(out_dir or new_job_dir(spark, "merge_archive_batch"), CLEANED_STAGE)
-    clean_main_feed(spark, data_dir, path)
-    return merge_into_cleaned(spark, path, archive_feed_fields(archives(spark, data_dir)))
+    return merged_store(spark, data_dir, out_dir or new_job_dir(spark, "merge_archive_batch")).cleaned.read()
 
 
 def incremental_stock_summary_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                   batch_period: str = "month") -> DataFrame:
     """Keep the stock summary current while archives are merged in batches of ``batch_period``.
 
-    Starts from the summary of the cleaned main feed; archives are merged in
-    order of arrival, one ``batch_period`` of ``received_at`` at a time, and
-    the written summary is updated after every batch. It is summed afresh from
-    the merged table: that reads four columns of a table the merge has just
-    written, needs no running totals that could drift, and makes a batch safe
-    to repeat after a failure.
+    Starts from the summary of the cleaned main feed; archives are merged in order of
+    arrival, one ``batch_period`` of ``received_at`` at a time, and after every batch the
+    written summary takes in what changed.
     """
-    out = out_dir or new_job_dir(spark, "incremental_stock_summary")
-    cleaned_path = posixpath.join(out, CLEANED_STAGE)
-    current = VersionedTable(spark, posixpath.join(out, SUMMARY_STAGE))
-    current.replace(summary.stock_summary(clean_main_feed(spark, data_dir, cleaned_path)))
-
+    store = _store(spark, data_dir, out_dir or new_job_dir(spark, "incremental_stock_summary"))
+    store.update_summary()
     received = archives(spark, data_dir).withColumn("_batch", F.date_trunc(batch_period, "received_at"))
     batches = [r["_batch"] for r in received.select("_batch").distinct().orderBy("_batch").collect()]
     for batch in batches:
-        text = archive_feed_fields(received.filter(F.col("_batch") == F.lit(batch)))
-        current.replace(summary.stock_summary(merge_into_cleaned(spark, cleaned_path, text)))
+        store.merge(archive_feed_fields(received.filter(F.col("_batch") == F.lit(batch))))
+        store.update_summary()
         log.info("stock summary updated after archives received in %s %s", batch_period, batch)
-    return current.read()
+    return store.summary.read()
 
 
 def stock_summary_changes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per stock number, how merging all received archives moves the stock summary."""
-    path = posixpath.join(out_dir or new_job_dir(spark, "stock_summary_changes"), CLEANED_STAGE)
-    before = clean_main_feed(spark, data_dir, path)
-    after = merge_into_cleaned(spark, path, archive_feed_fields(archives(spark, data_dir)))
-    return summary.summary_changes(summary.stock_summary(before), summary.stock_summary(after))
+    store = _store(spark, data_dir, out_dir or new_job_dir(spark, "stock_summary_changes"))
+    before = store.update_summary()
+    store.merge(archive_feed_fields(archives(spark, data_dir)))
+    return summary.summary_changes(before, store.update_summary())
+
+
+def withdraw_archives_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          since: str = "2021-12-01 00:00:00") -> DataFrame:
+    """Merge all archives, then take those received at ``since`` or later out again.
+
+    The listings that they had replaced come back, and the stock summary follows. Returns the
+    corrected cleaned table.
+    """
+    store = merged_store(spark, data_dir, out_dir or new_job_dir(spark, "withdraw_archives"))
+    store.update_summary()
+    faulty = archives(spark, data_dir).filter(F.col("received_at") >= F.lit(since).cast("timestamp_ntz")).select("archive_name")
+    store.withdraw(faulty)
+    store.update_summary()
+    return store.cleaned.read()

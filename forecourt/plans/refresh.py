@@ -6,9 +6,8 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import quotes, serving, summary
-from forecourt.plans.archives import merge_archive_batch_job
-from forecourt.plans.listings import SUMMARY_STAGE
+from forecourt.operators import quotes, serving
+from forecourt.plans.archives import merged_store
 from forecourt.plans.quotes import requests
 from forecourt.plans.serving import QUARANTINE_STAGE, SERVING_STAGE, FolderServingTable, served
 from forecourt.plans.training import train_and_score
@@ -28,9 +27,9 @@ def refresh_serving(spark: SparkSession, data_dir: str, out_dir: str) -> FolderS
     table = FolderServingTable(spark, posixpath.join(out_dir, SERVING_STAGE))
     if not table.exists():
         table.overwrite(served(spark, data_dir))
-    cleaned = merge_archive_batch_job(spark, data_dir, out_dir)
-    run = train_and_score(cleaned, out_dir)
-    write_stage(summary.stock_summary(cleaned), posixpath.join(out_dir, SUMMARY_STAGE))
+    store = merged_store(spark, data_dir, out_dir)
+    run = train_and_score(store.cleaned.read(), out_dir)
+    store.update_summary()
     rows = serving.to_serving_rows(read_stage(spark, run.scored_path))
     write_stage(serving.quarantine_null_keys(rows), posixpath.join(out_dir, QUARANTINE_STAGE))
     table.replace(rows.where("vin is not null"))

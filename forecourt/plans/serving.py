@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import model, serving, summary
-from forecourt.plans.training import latest_training
+from forecourt.plans.training import SCORED_STAGE, latest_training
 from forecourt.schemas import SERVING_COLUMNS, SERVING_JDBC_COLUMN_TYPES, SERVING_SCHEMA
 from forecourt.sources import VersionedTable, path_exists, read_stage, read_table, write_stage
 from forecourt.workspace import new_job_dir
@@ -199,19 +199,24 @@ def publish_listings_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return table.read()
 
 
-def publish_run_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the stored scored listings over ``cars_served`` and report in one row what happened.
+def publish_run(spark: SparkSession, run_dir: str, table: FolderServingTable, skip_null_vins: bool = False) -> DataFrame:
+    """Publish the scored listings that a transform run stored under ``run_dir``; report in one row what happened.
 
-    Columns: rows_to_publish, null_keys (rows without a VIN), repeated_keys (VINs in more
-    than one row), published, and rows_served, the size of the serving table afterwards.
+    Nothing is cleaned or trained: without stored listings this is a FileNotFoundError. The
+    serving table is created if absent. NULL (unless they are to be skipped) or repeated VINs refuse the publish, which leaves
+    it as it was, and the log names them. Columns: rows_to_publish, null_keys (rows without a
+    VIN), repeated_keys (VINs in more than one row), published, and rows_served, the size of
+    the serving table afterwards.
     """
-    out = out_dir or new_job_dir(spark, "publish_run")
-    table = FolderServingTable(spark, posixpath.join(out, SERVING_STAGE))
-    table.overwrite(served(spark, data_dir))
+    scored = posixpath.join(run_dir, SCORED_STAGE)
+    if not path_exists(spark, scored):
+        raise FileNotFoundError(f"no scored listings in {scored}; run the transform stage first")
+    table.ensure()
+    rows = serving.to_serving_rows(read_stage(spark, scored))
     try:
-        report = (table.replace(scored_serving_rows(spark, data_dir)), 0, 0, True)
+        report = (table.replace(rows.filter("vin is not null") if skip_null_vins else rows), 0, 0, True)
     except KeyViolationError as refused:
-        log.warning("%s", refused)
+        log.error("%s", refused)
         report = (refused.rows, refused.null_keys, refused.repeated_keys, False)
     return spark.createDataFrame(
         [(*report, table.read().count())],

@@ -91,19 +91,6 @@ FROM cars_served
 WHERE vin NOT IN (SELECT vin FROM ({CLEAN_LISTINGS_SQL}) AS c WHERE vin IS NOT NULL)
 """
 
-# A refused publish leaves the serving table as it was.
-PUBLISH_RUN_SQL = f"""
-WITH keys AS (SELECT vin, count(*) AS n FROM ({CLEAN_LISTINGS_SQL}) AS cleaned GROUP BY vin),
-report AS (
-  SELECT sum(n) AS total, coalesce(sum(n) FILTER (WHERE vin IS NULL), 0) AS null_keys,
-         count(*) FILTER (WHERE vin IS NOT NULL AND n > 1) AS repeated_keys
-  FROM keys
-)
-SELECT total AS rows_to_publish, null_keys, repeated_keys, null_keys + repeated_keys = 0 AS published,
-       CASE WHEN null_keys + repeated_keys = 0 THEN total ELSE (SELECT count(*) FROM cars_served) END AS rows_served
-FROM report
-"""
-
 # cars_served after all observations that are not older than their row.
 UPDATED_SERVING_SQL = """
 WITH applying AS (

@@ -121,3 +121,20 @@ def test_far_off_values_match_the_end_of_the_range_in_both_forms(spark):
         many = nearest_by_value(probes, cars, "value", "mileage", "vin").first()
         assert one["match"]["key"] == many["match"]["key"] == vin
         assert one["distance"] == many["distance"]
+
+
+def test_a_lookup_opens_two_files_at_most_and_equals_the_scan(spark, tmp_path):
+    from forecourt.sources import RangeTable
+
+    miles = [0, 5, 5, 5, 40, 41, 90, 300, 301, 302, 5000, None]
+    rows = [(f"v{i:02}", m, float(i)) for i, m in enumerate(miles)]
+    served = spark.createDataFrame(rows, "vin string, mileage long, predicted_price double")
+    table = RangeTable(spark, str(tmp_path / "t"), "mileage")
+    table.write(served, rows_per_file=2)
+    for value in (-10.0, 0.0, 2.5, 5.0, 20.0, 22.5, 41.0, 65.0, 195.0, 299.5, 2651.0, 1e9):
+        near = table.around(value)
+        assert len(near.inputFiles()) <= 2
+        assert quote_one(near, value).collect() == quote_one(served, value).collect()
+    empty = RangeTable(spark, str(tmp_path / "e"), "mileage")
+    empty.write(served.limit(0))
+    assert quote_one(empty.around(7.0), 7.0).first()["matched_vin"] is None

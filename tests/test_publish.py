@@ -98,3 +98,28 @@ def test_refused_jdbc_publish_never_connects(spark):
     table = serving.JdbcServingTable(spark, "jdbc:postgresql://127.0.0.1:9/none", "cars", {"user": "u"})
     with pytest.raises(serving.KeyViolationError):
         table.replace(serving_rows(spark, [row(None), row("a")]))
+
+
+def test_publish_command_takes_a_stored_run_and_fails_when_refused(spark, tmp_path):
+    from forecourt.__main__ import main
+    from forecourt.plans.training import SCORED_STAGE
+    from forecourt.sources import write_stage
+
+    run, table = str(tmp_path / "run"), str(tmp_path / "cars")
+    with pytest.raises(FileNotFoundError):
+        main(["publish", run, table], spark)
+    names = {"stocknum": "stock_num", "firstseen": "first_seen", "lastseen": "last_seen", "price": "ask_price"}
+
+    def store(*rows):
+        write_stage(serving_rows(spark, list(rows)).withColumnsRenamed(names), f"{run}/{SCORED_STAGE}")
+
+    store(row("a"), row("b"))
+    assert main(["publish", run, table], spark) == {"rows_to_publish": 2, "null_keys": 0, "repeated_keys": 0, "published": True, "rows_served": 2}
+    for bad in ([row(None), row("c")], [row("c"), row("c", 2.0)]):
+        store(*bad)
+        with pytest.raises(SystemExit) as refused:
+            main(["publish", run, table], spark)
+        assert refused.value.code
+    assert serving.FolderServingTable(spark, table).read().count() == 2
+    store(row(None), row("c"))
+    assert main(["publish", run, table, "--skip-null-vins"], spark)["rows_served"] == 1

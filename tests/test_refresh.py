@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import quotes as quote_ops
 from forecourt.operators import summary
+from forecourt.operators.cleaning import clean_listings
 from forecourt.plans import archives, quotes, refresh
+from forecourt.plans.listings import raw_listings
 from forecourt.plans.serving import QUARANTINE_STAGE, SERVING_STAGE, FolderServingTable
 from forecourt.sources import VersionedTable, read_stage
 from tests.helpers import assert_same_as_rows
@@ -26,7 +28,7 @@ def test_refresh_takes_effect_sets_null_vins_aside_and_repeats(spark, sf0001, tm
 
 def test_stock_summary_changes(spark, sf0001, tmp_path):
     got = archives.stock_summary_changes_job(spark, sf0001, str(tmp_path)).cache()
-    before = archives.clean_main_feed(spark, sf0001, str(tmp_path / "main"))
+    before = clean_listings(raw_listings(spark, sf0001))
     after = union_clean(spark, sf0001)
     for side, rows in (("before", before), ("after", after)):
         fresh = summary.stock_summary(rows).select("stock_num", "avg_price", "num_listings")
@@ -37,21 +39,6 @@ def test_stock_summary_changes(spark, sf0001, tmp_path):
     assert got.where("not avg_price_change <=> avg_price_after - avg_price_before").count() == 0
 
 
-def test_a_replaced_infinite_price_leaves_no_trace_in_the_summary(spark, tmp_path):
-    path = str(tmp_path / "cleaned")
-    columns = ["vin", "stock_num", "first_seen", "last_seen", "msrp", "ask_price", "mileage"]
-    # feed rows made up for the test
-    feed = lambda *rows: spark.createDataFrame(list(rows), ", ".join(f"{c} string" for c in columns))
-    from forecourt.operators.cleaning import clean_listings
-
-    old = feed(("a", "S", "2020-01-01", "2020-01-02", "9", "1e999", "5"), ("b", "S", "2020-01-01", "2020-01-02", "9", "4", "5"))
-    new = feed(("a", "S", "2020-01-01", "2020-02-02", "9", "8", "5"))
-    VersionedTable(spark, path).replace(clean_listings(old))
-    for _ in range(2):
-        merged = archives.merge_into_cleaned(spark, path, new)
-        assert_same_as_rows(summary.stock_summary(merged), [("S", 6.0, 5.0, 2)])
-
-
 def test_a_failed_write_leaves_the_last_version_readable(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"))
     assert not table.exists()
