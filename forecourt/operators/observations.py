@@ -214,10 +214,16 @@ def time_to_first_cut(obs: DataFrame) -> DataFrame:
 
 
 def listings_from_crawl(obs: DataFrame, gap_days: int = 30) -> DataFrame:
-    """One row per period a vehicle stood at a dealer, shaped like a cleaned listing.
+    """The periods of :func:`crawl_periods`, shaped like cleaned listings."""
+    return crawl_periods(obs, gap_days).drop("last_seen_at")
+
+
+def crawl_periods(obs: DataFrame, gap_days: int = 30) -> DataFrame:
+    """One row per period a vehicle stood at a dealer.
 
     A period ends where the dealer was not seen with the vehicle for more than ``gap_days``.
     Each of stock_num, msrp, ask_price and mileage is the latest value known in the period.
+    last_seen_at is the time of its last observation.
     """
     stay = Window.partitionBy("vin", "dealer_id").orderBy("seen_at", "obs_id")
     since = F.timestamp_diff("MICROSECOND", F.lag("seen_at").over(stay), F.col("seen_at"))
@@ -234,12 +240,13 @@ def listings_from_crawl(obs: DataFrame, gap_days: int = 30) -> DataFrame:
         latest("stock_num", F.col("stock_num")),
         F.to_date(F.min("seen_at")).alias("first_seen"),
         F.to_date(F.max("seen_at")).alias("last_seen"),
+        F.max("seen_at").alias("last_seen_at"),
         *[latest(name, _number(name)) for name in ("msrp", "ask_price", "mileage")],
         F.count(F.lit(1)).alias("n_obs"),
     )
     return found.select(
         "vin", "dealer_id", "stock_num", "first_seen", "last_seen", "msrp", "ask_price", "mileage",
-        F.datediff("last_seen", "first_seen").alias("days_on_market"), "n_obs",
+        F.datediff("last_seen", "first_seen").alias("days_on_market"), "n_obs", "last_seen_at",
     )
 
 

@@ -5,7 +5,7 @@ compare the two engines row for row.
 """
 
 # Number text: a plain decimal or 'NaN' after trimming white space, else NULL.
-_NUMBER_OF = (
+NUMBER_OF = (
     "CASE WHEN regexp_replace({c}, '^\\s+|\\s+$', '', 'g') = 'NaN' THEN CAST('NaN' AS DOUBLE) "
     "WHEN regexp_full_match(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), "
     "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
@@ -18,9 +18,9 @@ SELECT NULLIF(vin, '') AS vin,
        NULLIF(stock_num, '') AS stock_num,
        NULLIF(first_seen, '') AS first_seen,
        NULLIF(last_seen, '') AS last_seen,
-       {_NUMBER_OF.format(c="msrp")} AS msrp,
-       {_NUMBER_OF.format(c="ask_price")} AS ask_price,
-       {_NUMBER_OF.format(c="mileage")} AS mileage
+       {NUMBER_OF.format(c="msrp")} AS msrp,
+       {NUMBER_OF.format(c="ask_price")} AS ask_price,
+       {NUMBER_OF.format(c="mileage")} AS mileage
 FROM car_listings
 """
 
@@ -32,7 +32,7 @@ WHERE msrp IS NOT NULL AND NOT isnan(msrp)
 """
 
 # Year-month-day text, optionally followed by a space or 'T' and a clock time.
-_DATE_OF = (
+DATE_OF = (
     "CASE WHEN regexp_full_match({c}, '([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}})"
     "([ T][0-9]{{1,2}}:[0-9]{{1,2}}(:[0-9]{{1,2}}([.,][0-9]+)?)?)?') "
     "THEN CAST(try_strptime(regexp_extract({c}, '^([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}})', 1), '%Y-%m-%d') AS DATE) END"
@@ -42,9 +42,9 @@ LISTING_DATES_SQL = f"""
 SELECT NULLIF(vin, '') AS vin,
        NULLIF(first_seen, '') AS first_seen_text,
        NULLIF(last_seen, '') AS last_seen_text,
-       {_DATE_OF.format(c="first_seen")} AS first_seen,
-       {_DATE_OF.format(c="last_seen")} AS last_seen,
-       CAST(date_diff('day', {_DATE_OF.format(c="first_seen")}, {_DATE_OF.format(c="last_seen")}) AS INTEGER) AS days_on_market
+       {DATE_OF.format(c="first_seen")} AS first_seen,
+       {DATE_OF.format(c="last_seen")} AS last_seen,
+       CAST(date_diff('day', {DATE_OF.format(c="first_seen")}, {DATE_OF.format(c="last_seen")}) AS INTEGER) AS days_on_market
 FROM car_listings
 """
 
@@ -53,8 +53,8 @@ SELECT vin, stock_num, first_seen, last_seen, msrp, ask_price, mileage,
        CAST(date_diff('day', first_seen, last_seen) AS INTEGER) AS days_on_market
 FROM (
   SELECT vin, stock_num,
-         {_DATE_OF.format(c="first_seen")} AS first_seen,
-         {_DATE_OF.format(c="last_seen")} AS last_seen,
+         {DATE_OF.format(c="first_seen")} AS first_seen,
+         {DATE_OF.format(c="last_seen")} AS last_seen,
          msrp, ask_price, mileage
   FROM ({DROP_INCOMPLETE_SQL}) AS complete
 ) AS dated
@@ -86,8 +86,8 @@ SELECT vin, stock_num, first_seen, last_seen, msrp, ask_price, mileage, dealer_i
          CASE WHEN t_ask IS NULL OR isnan(t_ask) THEN 'ask_price' END,
          CASE WHEN t_miles IS NULL OR isnan(t_miles) THEN 'mileage' END) AS missing
 FROM (
-  SELECT *, {_NUMBER_OF.format(c="msrp")} AS t_msrp, {_NUMBER_OF.format(c="ask_price")} AS t_ask,
-         {_NUMBER_OF.format(c="mileage")} AS t_miles
+  SELECT *, {NUMBER_OF.format(c="msrp")} AS t_msrp, {NUMBER_OF.format(c="ask_price")} AS t_ask,
+         {NUMBER_OF.format(c="mileage")} AS t_miles
   FROM car_listings
 ) AS t
 WHERE t_msrp IS NULL OR isnan(t_msrp) OR t_ask IS NULL OR isnan(t_ask) OR t_miles IS NULL OR isnan(t_miles)
@@ -119,13 +119,13 @@ HAVING vin IS NULL OR count(*) > 1
 """
 
 # Cleaned listings with brand, model and whole mileage; ties go to the lowest brand, then model.
-_TYPED_VEHICLES = f"""
+TYPED_VEHICLES = f"""
 SELECT vin, brand_name, model_name, ask_price, round_even(mileage, 0) AS miles
 FROM (
   SELECT NULLIF(vin, '') AS vin, NULLIF(stock_num, '') AS stock_num,
-         {_DATE_OF.format(c="first_seen")} AS first_seen, {_DATE_OF.format(c="last_seen")} AS last_seen,
-         {_NUMBER_OF.format(c="msrp")} AS msrp, {_NUMBER_OF.format(c="ask_price")} AS ask_price,
-         {_NUMBER_OF.format(c="mileage")} AS mileage,
+         {DATE_OF.format(c="first_seen")} AS first_seen, {DATE_OF.format(c="last_seen")} AS last_seen,
+         {NUMBER_OF.format(c="msrp")} AS msrp, {NUMBER_OF.format(c="ask_price")} AS ask_price,
+         {NUMBER_OF.format(c="mileage")} AS mileage,
          NULLIF(brand_name, '') AS brand_name, NULLIF(model_name, '') AS model_name
   FROM car_listings
 ) AS typed
@@ -138,7 +138,7 @@ QUALIFY row_number() OVER (
 
 PRICE_VS_COMPARABLES_SQL = f"""
 WITH vehicles AS (
-  SELECT *, row_number() OVER () AS id FROM ({_TYPED_VEHICLES}) AS winners
+  SELECT *, row_number() OVER () AS id FROM ({TYPED_VEHICLES}) AS winners
   WHERE brand_name IS NOT NULL AND model_name IS NOT NULL AND isfinite(miles) AND isfinite(ask_price)
 )
 SELECT own.vin, own.brand_name, own.model_name, own.ask_price, count(other.id) AS n_comparables,

@@ -40,10 +40,10 @@ def test_parse_listing_date(spark):
 
 
 def test_format_money_rounds_from_exact_binary_value(spark):
-    df = spark.createDataFrame([(v,) for v in [0.125, 2.675, 1.005, -1234.5, -0.001, 1234567.891]], "x double")
+    df = spark.createDataFrame([(v,) for v in [0.125, 2.675, 1.005, -1234.5, -0.001, 1234567.891, 1e23, -(2.0**53) - 2]], "x double")
     got = [r[0] for r in df.select(format_money("x")).collect()]
-    assert got == ["$0.12", "$2.67", "$1.00", "$-1234.50", "$-0.00", "$1234567.89"]
-    assert got == ["$" + f"{v:.2f}" for v in [0.125, 2.675, 1.005, -1234.5, -0.001, 1234567.891]]
+    assert got == ["$0.12", "$2.67", "$1.00", "$-1234.50", "$-0.00", "$1234567.89", "$99999999999999991611392.00", "$-9007199254740994.00"]
+    assert got == ["$" + f"{v:.2f}" for v in [0.125, 2.675, 1.005, -1234.5, -0.001, 1234567.891, 1e23, -(2.0**53) - 2]]
 
 
 def test_text_with_a_final_line_break_is_no_number_or_date(spark):
