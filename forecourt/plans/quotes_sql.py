@@ -108,3 +108,17 @@ WITH c AS (
 SELECT v.request_id, v.is_valid, (v.is_valid AND b.vin IS NOT NULL) AS matched, b.vin AS matched_vin
 FROM ({VALIDATE_REQUESTS_SQL}) AS v LEFT JOIN best AS b USING (request_id)
 """
+
+# Every valid request against every served vehicle with all three fields.
+SIMILAR_LISTINGS_SQL = f"""
+WITH valid AS (SELECT * FROM ({VALIDATE_REQUESTS_SQL}) AS v WHERE is_valid),
+cars AS (SELECT * FROM cars_served WHERE mileage IS NOT NULL AND isfinite(msrp) AND days_on_market IS NOT NULL),
+pairs AS (
+  SELECT r.request_id, c.vin, c.mileage, c.price, c.predicted_price,
+         abs(c.mileage::DOUBLE - r.mileage) + 5.0::DOUBLE * abs(c.msrp - r.msrp)
+           + 1000.0::DOUBLE * abs(c.days_on_market::DOUBLE - r.days_on_market::DOUBLE) AS distance
+  FROM valid AS r CROSS JOIN cars AS c
+)
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY distance, mileage, vin) AS rank, vin, distance, price, predicted_price
+FROM pairs QUALIFY rank <= 5
+"""

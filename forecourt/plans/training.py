@@ -21,7 +21,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators import cleaning, model
+from forecourt.operators import cleaning, model, price_ranges
 from forecourt.plans.listings import CLEANED_STAGE, LISTINGS_TABLE, raw_listings
 from forecourt.schemas import SCORED_COLUMNS
 from forecourt.sources import path_exists, read_stage, write_stage
@@ -242,6 +242,14 @@ def tune_price_model_job(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+def price_ranges_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every listing's asking price against a range around its prediction that holds nine in ten."""
+    path = posixpath.join(out_dir or new_job_dir(spark, "price_ranges"), "stage2/model_rows")
+    write_stage(model.train_test_split(model.model_rows(cleaning.clean_listings(raw_listings(spark, data_dir)))), path)
+    rows = read_stage(spark, path)
+    return price_ranges.price_ranges(rows, partitions_for(rows.count()))
+
+
 def transform(spark: SparkSession, raw: DataFrame, out_dir: str, seed: int = model.SEED) -> TrainingRun:
     """The whole transform stage over raw feed rows: clean, train and score, summarise.
 

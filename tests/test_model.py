@@ -136,3 +136,21 @@ def test_tuning_selects_the_lowest_cross_validated_error(spark, sf0001, out_dir)
     assert abs(model.prediction_rmse(scored) - best["test_rmse"]) < 1e-6
     label_sd = used.filter("is_train").selectExpr("stddev_pop(label)").first()[0]
     assert all(r["cv_rmse"] < label_sd for r in rows)
+
+
+def test_price_ranges_hold_nine_in_ten_untouched_listings(spark, sf001, tmp_path):
+    found = training.price_ranges_job(spark, sf001, str(tmp_path)).toPandas()
+    test = found[~found.is_train]
+    assert abs((test.position == "within").mean() - 0.9) <= 0.03 + len(test) ** -0.5
+    assert ((found.low_price <= found.predicted_price) & (found.predicted_price <= found.high_price)).all()
+    low, high = found[found.is_train].ask_price.quantile([0.05, 0.95])
+    assert (test.high_price - test.low_price).mean() < high - low
+    assert set(found.position) == {"below", "within", "above"}
+
+
+def test_error_bounds_take_ranks_from_both_ends(spark):
+    from forecourt.operators.price_ranges import error_bounds
+
+    scored = spark.range(1, 100).selectExpr("100.0 + id - 0.5 label", "100.0D prediction")
+    assert error_bounds(scored) == (0.0, 95.0)
+    assert error_bounds(scored.limit(3)) == (float("inf"),) * 2
