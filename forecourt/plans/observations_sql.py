@@ -165,3 +165,17 @@ WITH hits AS (
 SELECT month, count(*) AS vehicles, sqrt(avg(error * error)) AS rmse, avg(error) AS mean_error
 FROM hits GROUP BY month
 """
+
+# Observations received within a week, followed by none of their vehicle for 30 days.
+DELISTING_EVENTS_SQL = """
+WITH counted AS (
+  SELECT * FROM listing_observations
+  WHERE vin IS NOT NULL AND date_diff('microsecond', seen_at, received_at) <= 604800000000
+  QUALIFY row_number() OVER (PARTITION BY vin, seen_at ORDER BY obs_id DESC) = 1
+),
+followed AS (SELECT *, lead(seen_at) OVER (PARTITION BY vin ORDER BY seen_at) AS next_seen FROM counted)
+SELECT vin, seen_at AS last_seen_at, seen_at + INTERVAL 30 DAY AS delisted_at, dealer_id, ask_price
+FROM followed
+WHERE (next_seen IS NULL OR date_diff('microsecond', seen_at, next_seen) > 2592000000000)
+  AND (SELECT max(received_at) FROM listing_observations) > seen_at + INTERVAL 37 DAY
+"""

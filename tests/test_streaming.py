@@ -11,6 +11,7 @@ from forecourt.plans.observations import OBSERVATIONS_TABLE
 from forecourt.plans.quotes import REQUESTS_TABLE
 from forecourt.plans.serving import served
 from forecourt.streaming import archives as stream_archives
+from forecourt.streaming import delisting as stream_delisting
 from forecourt.streaming import listings as stream_listings
 from forecourt.streaming import observations as stream_obs
 from forecourt.streaming import quotes as stream_quotes
@@ -67,6 +68,11 @@ def test_observation_dedup_restart(spark, sf001, tmp_path):
     assert_same_rows(out, observations_sql.DISTINCT_OBSERVATIONS_SQL, sf001)
 
 
+def test_delisting_events_restart(spark, sf001, tmp_path):
+    sink = run_twice(spark, tmp_path, sf001, OBSERVATIONS_TABLE, stream_delisting.start_delisting_events, "received_at")
+    assert_same_rows(stream_obs.read_sink(spark, sink, stream_delisting.EVENT_SCHEMA), observations_sql.DELISTING_EVENTS_SQL, sf001)
+
+
 def test_listing_state_restart(spark, sf001, tmp_path):
     sink = run_twice(spark, tmp_path, sf001, OBSERVATIONS_TABLE, stream_obs.start_listing_state, "received_at")
     schema = spark.read.parquet(os.path.join(sf001, f"{OBSERVATIONS_TABLE}.parquet")).schema
