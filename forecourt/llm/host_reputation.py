@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.tables import Scratch
 
-#: Suffixes of two labels under which names are registered.
-TWO_LABEL_SUFFIXES = ("ac.uk", "co.uk", "org.uk", "co.jp", "com.au", "com.br", "co.nz", "co.in", "com.cn")
+#: Below a country's two letters, names are registered under these labels, as in co.uk or com.mx.
+COUNTRY_LABELS = ("ac", "co", "com", "edu", "gov", "net", "org")
 #: A host is blocked if its bad rate is above this with about 95% posterior probability.
 MAX_BAD_RATE = 0.5
 BOUND_Z = 1.645
@@ -47,11 +47,20 @@ def matching_rule(rules: Sequence[str]) -> Column:
     return found
 
 
-def _domain_and_suffix(host: Column) -> tuple[Column, Column]:
-    labels = F.split(host, r"\.")
+def _domain_and_suffix(host: Column, suffixes: Sequence[str]) -> tuple[Column, Column]:
+    """The registered domain and public suffix of a host without its port; an IP address is both."""
+    name = F.regexp_replace(host, r":[0-9]*$", "")
+    labels = F.split(name, r"\.")
     last = lambda n: F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(n)), F.lit(n)), ".")
-    two = last(2).isin(*TWO_LABEL_SUFFIXES)
-    return F.when(two, last(3)).otherwise(last(2)), F.when(two, last(2)).otherwise(last(1))
+    size = F.when(last(2).rlike(rf"^({'|'.join(COUNTRY_LABELS)})\.[a-z][a-z]$"), 2).otherwise(1)
+    for n in sorted({suffix.count(".") + 1 for suffix in suffixes}):
+        size = F.when(last(n).isin(*[s for s in suffixes if s.count(".") + 1 == n]), n).otherwise(size)
+    longest = max([2, *(suffix.count(".") + 1 for suffix in suffixes)])
+    domain, suffix = last(2), last(1)
+    for n in range(2, longest + 1):
+        domain, suffix = F.when(size == n, last(n + 1)).otherwise(domain), F.when(size == n, last(n)).otherwise(suffix)
+    address = name.rlike(r"^([0-9]{1,3}\.){3}[0-9]{1,3}$|^\[")
+    return F.when(address, name).otherwise(domain), F.when(address, name).otherwise(suffix)
 
 
 def _prior_strength(groups: DataFrame) -> float:
@@ -70,13 +79,15 @@ def _prior_strength(groups: DataFrame) -> float:
     return min(max(1 / share - 1, 1.0), 1e6) if share > 0 else 1e6
 
 
-def host_reputations(outcomes: DataFrame) -> DataFrame:
+def host_reputations(outcomes: DataFrame, suffixes: Sequence[str] = ()) -> DataFrame:
     """host, n_labelled, bad_rate (posterior mean) and bad_rate_low (its lower bound).
 
-    ``outcomes`` has a row per page: host, and bad (0 or 1; NULL if unlabelled).
+    ``outcomes`` has a row per page: host, and bad (0 or 1; NULL if unlabelled). ``suffixes``
+    are public suffixes, such as those of the public list, beyond single labels and
+    COUNTRY_LABELS under a country.
     """
     scratch = Scratch(outcomes.sparkSession, "host-reputation")
-    domain, suffix = _domain_and_suffix(F.col("host"))
+    domain, suffix = _domain_and_suffix(F.col("host"), suffixes)
     counted = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
     hosts = scratch.keep(counted.withColumns({"domain": domain, "suffix": suffix}), "hosts")
     sums = (F.sum("n").alias("n"), F.sum("bad").alias("bad"))
@@ -100,8 +111,8 @@ def host_reputations(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def judge_urls(pages: DataFrame, labels: DataFrame, block: Sequence[str], allow: Sequence[str]) -> DataFrame:
-    """Allow or block every page by its url.
+def judge_urls(pages: DataFrame, labels: DataFrame, block: Sequence[str], allow: Sequence[str], suffixes: Sequence[str] = ()) -> DataFrame:
+    """Allow or block every page by its url; ``suffixes`` as in :func:`host_reputations`.
 
     ``labels`` (doc_id, quality, toxic) judges pages by their id; a page is bad if it
     is toxic or its quality is 0, and a label repeated for an id counts as bad if any
@@ -113,7 +124,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, block: Sequence[str], allow:
     urls = with_host_and_path(pages.select("page_id", "url"))
     is_bad = F.when((F.col("toxic") == 1) | (F.col("quality") == 0), 1).otherwise(0)
     outcomes = labels.groupBy(F.col("doc_id").alias("page_id")).agg(F.max(is_bad).alias("bad"))
-    reputations = host_reputations(urls.join(outcomes, "page_id", "left").select("host", "bad"))
+    reputations = host_reputations(urls.join(outcomes, "page_id", "left").select("host", "bad"), suffixes)
     judged = urls.join(reputations, "host", "left").withColumn("rule", matching_rule([*block, *allow]))
     verdict = (
         F.when(F.col("rule").isin(*block), "block").when(F.col("rule").isin(*allow), "allow")

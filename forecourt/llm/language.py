@@ -96,7 +96,7 @@ def _sample(learning: DataFrame) -> pa.Table:
     if not counts:
         return pa.table({"lang": pa.array([], pa.string())})
     share = F.create_map(*(x for lang, n in counts.items() for x in (F.lit(lang), F.lit(SAMPLE_PER_LANGUAGE / n))))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) / 1_000_003
     chosen = learning.select("lang", "text", place.alias("place"), share[F.col("lang")].alias("share")).where("place < share")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,14 +4,15 @@ Short documents compress badly alone and are slow to reach inside large compress
 files. Here one zstandard dictionary, trained on serialised id arrays, serves all
 documents, so that each is its own small frame. A row of the store is a block of
 documents in order of doc_id: their ids, token counts and frame offsets, the frames,
-and the hash of the dictionary that opens them. ``read_documents`` opens only the
-frames it needs.
+and the hash of the dictionary that opens them. Blocks are sorted and name their first and
+last doc_id, so ``read_documents`` reads only the blocks it needs and opens only its frames.
 """
 
 from __future__ import annotations
 
 import hashlib
 import posixpath
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -25,11 +26,12 @@ from forecourt.llm.tokens import END_ID, encoder
 
 #: Token ids in a block, about; a longer document stands alone.
 BLOCK_TOKENS = 1 << 19
-#: Documents that train the dictionary, about, chosen by a hash of their id, and its size in bytes.
-DICTIONARY_SAMPLE = 2_000
+#: Documents that train the dictionary, about, chosen by a hash of id and text, the ids that it sees of
+#: each, and its size in bytes.
+DICTIONARY_SAMPLE, DICTIONARY_PIECE = 2_000, 8192
 DICTIONARY_BYTES = 64 << 10
 _BLOCK = (
-    "part int, number int, dictionary_hash string, doc_ids array<long>, n_tokens array<int>, offsets array<int>, frames binary"
+    "part int, number int, first_id long, last_id long, dictionary_hash string, doc_ids array<long>, n_tokens array<int>, offsets array<int>, frames binary"
 )
 _STORED = np.dtype("<u2")
 
@@ -38,15 +40,20 @@ def _with_end(ids: np.ndarray) -> np.ndarray:
     return np.append(ids, _STORED.type(END_ID)).astype(_STORED)
 
 
+def _piece(ids: np.ndarray) -> np.ndarray:
+    """The ids, or a stretch of a long array from a place that depends on its content."""
+    start = zlib.crc32(ids.tobytes()) % max(1, len(ids) - DICTIONARY_PIECE + 1)
+    return ids[start : start + DICTIONARY_PIECE]
+
+
 def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A dictionary from a bounded sample of the documents' id arrays; empty for an empty table."""
     share = DICTIONARY_SAMPLE / max(1, docs.count())
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.lit(share * 1_000_003)).select("text")
+    chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) < F.lit(share * 1_000_003)).select("text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # a dictionary learns from the heads of texts as well as from whole ones
-            found = [_with_end(ids)[:8192].tobytes() for ids in encoder(tokenizer).encode(batch.column(0))]
+            found = [_piece(_with_end(ids)).tobytes() for ids in encoder(tokenizer).encode(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["ids"])
 
     samples = sorted(chosen.mapInArrow(encode, "ids binary").toArrow()["ids"].to_pylist())
@@ -60,8 +67,9 @@ def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
 
 def _block(rows: list[tuple[int | None, bytes]], number: int, dictionary: bytes, packer: zstandard.ZstdCompressor) -> dict:
     frames = [packer.compress(ids) for _, ids in rows]
+    known = [doc for doc, _ in rows if doc is not None]
     return {
-        "part": TaskContext.get().partitionId(), "number": number, "dictionary_hash": hashlib.sha256(dictionary).hexdigest(),
+        "part": TaskContext.get().partitionId(), "number": number, "first_id": min(known, default=None), "last_id": max(known, default=None), "dictionary_hash": hashlib.sha256(dictionary).hexdigest(),
         "doc_ids": [doc for doc, _ in rows], "n_tokens": [len(ids) // _STORED.itemsize for _, ids in rows],
         "offsets": np.cumsum([0, *map(len, frames)]).tolist(), "frames": b"".join(frames),
     }
@@ -78,7 +86,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str) -> None:
     dictionary = train_dictionary(docs, tokenizer)
     known = [(hashlib.sha256(dictionary).hexdigest(), bytearray(dictionary))]
     spark.createDataFrame(known, "dictionary_hash string, content binary").coalesce(1).write.parquet(posixpath.join(folder, "dictionary"))
-    schema = pa.schema([("part", pa.int32()), ("number", pa.int32()), ("dictionary_hash", pa.string()), ("doc_ids", pa.list_(pa.int64())),
+    schema = pa.schema([("part", pa.int32()), ("number", pa.int32()), ("first_id", pa.int64()), ("last_id", pa.int64()), ("dictionary_hash", pa.string()), ("doc_ids", pa.list_(pa.int64())),
                         ("n_tokens", pa.list_(pa.int32())), ("offsets", pa.list_(pa.int32())), ("frames", pa.binary())])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,6 +111,13 @@ def _dictionaries(spark: SparkSession, folder: str) -> dict[str, bytes]:
     return {r["dictionary_hash"]: bytes(r["content"]) for r in rows}
 
 
+def _ranges(ids: list[int], most: int = 50) -> list[tuple[int, int]]:
+    """At most ``most`` ranges that hold all ids, parted at the widest gaps."""
+    gaps = sorted(range(1, len(ids)), key=lambda i: ids[i - 1] - ids[i])[: most - 1]
+    cuts = [0, *sorted(gaps), len(ids)]
+    return [(ids[a], ids[b - 1]) for a, b in zip(cuts, cuts[1:]) if b > a]
+
+
 def read_token_store(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None) -> DataFrame:
     """doc_id, start (tokens of all documents before it), n_tokens and ids (little-endian unsigned 32-bit).
 
@@ -118,7 +133,12 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids: Sequence[int] |
     )
     wanted = None if doc_ids is None else set(doc_ids)
     if wanted is not None:
-        blocks = blocks.where(F.arrays_overlap("doc_ids", F.array(*map(F.lit, sorted(wanted))).cast("array<long>")))
+        # Parquet skips what lies outside; ids that stand close share a range
+        ranges = _ranges(sorted(wanted))
+        held = F.lit(False)
+        for low, high in ranges:
+            held = held | ((F.col("last_id") >= low) & (F.col("first_id") <= high))
+        blocks = blocks.where(held)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         openers = {k: zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(d)) for k, d in dictionaries.items()}

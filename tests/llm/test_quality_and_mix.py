@@ -61,6 +61,20 @@ def test_url_rules_and_reputation(spark):
     assert judge_urls(pages.limit(0), labels.limit(0), ["net/"], []).count() == 0
 
 
+def test_strangers_share_no_domain(spark):
+    from pyspark.sql import functions as F
+
+    from forecourt.llm.host_reputation import _domain_and_suffix
+
+    expected = {
+        "10.0.1.2": ("10.0.1.2", "10.0.1.2"), "a.b.com:8080": ("b.com", "com"), "x.gov.uk": ("x.gov.uk", "gov.uk"), "y.x.com.mx": ("x.com.mx", "com.mx"),
+        "me.blog.host.io": ("me.blog.host.io", "blog.host.io"), "a.b.de": ("b.de", "de"), "co.uk": ("co.uk", "co.uk"), "local": ("local", "local"), "": ("", ""),
+    }
+    hosts = spark.createDataFrame([(h,) for h in expected], "host string")
+    found = hosts.select("host", *_domain_and_suffix(F.col("host"), ["blog.host.io"])).collect()
+    assert {r[0]: (r[1], r[2]) for r in found} == expected
+
+
 def test_languages_are_told_apart_on_unseen_documents(spark):
     words = {"en": "the and of that with from which", "de": "der und die das nicht mit eine", "fr": "le les des une dans pour avec"}
     rows = [(i, " ".join(words[lang].split()[(i * k) % 7] for k in range(1, 30)), lang) for i in range(300) for lang in [list(words)[i % 3]]]
