@@ -26,10 +26,26 @@ LEAST_SCORE = 0.5
 NEAR_PERCENT = 80
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The documents with the number of their row in place of the id, which may be missing or repeated.
+
+    Stages read their documents from storage, where a row keeps its number.
+    """
+    return docs.withColumn("doc_id", F.monotonically_increasing_id())
+
+
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose id a verdict keeps; a NULL id is matched like any other."""
-    kept = verdicts.where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    """The documents whose row number (doc_id) a verdict keeps."""
+    kept = verdicts.where("kept").select(F.col("doc_id").alias("_row"))
+    return docs.withColumn("_row", F.monotonically_increasing_id()).join(kept, "_row", "left_semi").select(*docs.columns)
+
+
+def _one_of_each(docs: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """The document with the smallest id (then row number) of each group of row numbers."""
+    ids = docs.select(F.monotonically_increasing_id().alias("_row"), F.col("doc_id").alias("_id"))
+    members = groups.select(F.col("doc_id").alias("_row"), group).join(ids, "_row")
+    first = members.groupBy(group).agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("first"))
+    return _kept(docs, first.select(F.col("first._row").alias("doc_id"), F.lit(True).alias("kept")))
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,25 +57,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = train_language_model(docs)
     if model is None:
         return docs.where(has_letter(F.col("text")))
-    judged = predict_language(docs, model)
+    judged = predict_language(_by_row(docs), model)
     clear = (F.col("lang_pred") != NO_LANGUAGE) & (F.col("score") >= LEAST_SCORE)
     return _kept(docs, judged.select("doc_id", clear.alias("kept")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _kept(docs, exact_groups(docs))
+    return _one_of_each(docs, exact_groups(_by_row(docs)), "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _kept(docs, near_groups(docs, NEAR_PERCENT))
+    return _one_of_each(docs, near_groups(_by_row(docs), NEAR_PERCENT), "component_id")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents as often as the mix of sources asks for; some go, some repeat."""
-    drawn = mix_sources(docs, MIX_WEIGHTS).groupBy(F.col("doc_id").alias("_drawn_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(drawn.where("_copies > 0"), docs["doc_id"].eqNullSafe(drawn["_drawn_id"]))
+    drawn = mix_sources(_by_row(docs), MIX_WEIGHTS).where("copies > 0").select(F.col("doc_id").alias("_row"), F.col("copies").alias("_copies"))
+    taken = docs.withColumn("_row", F.monotonically_increasing_id()).join(drawn, "_row")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
