@@ -6,8 +6,10 @@ each run of three neighbouring values of a sketch, the documents that have it; i
 sorted order, documents that agree on longer runs stand side by side, and neighbours
 within a list are the candidate links. That is a few rows per document however long a
 list is. The sketch of the union estimates each candidate's similarity. Candidates
-well below the threshold fall away, and the rest tie documents into clusters, inside
-which all pairs are compared on their full sets, block by block.
+well below the threshold fall away, and the rest tie documents into clusters. Large
+clusters are parted by the rarest shingles of their documents, which linked documents
+share and documents of one template do not. Inside what remains, all pairs are compared
+on their full sets, block by block.
 
 Two documents at a threshold of 85% share no run with a probability below 1e-8, at 80%
 below 1e-5 (none if their sets fit in the sketch). Many unrelated documents that share a
@@ -43,6 +45,8 @@ LEAST_PERCENT = 80
 SLACK = 0.25
 #: Documents and shingles in a block; all pairs of two blocks are compared in one task.
 BLOCK_DOCS, BLOCK_SHINGLES = 256, 400_000
+#: Entries of the table that tells common shingles from rare ones.
+FREQUENCIES = 1 << 20
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
@@ -75,17 +79,11 @@ def _index_keys(values: np.ndarray, percent: int) -> list[bytes]:
     return keys
 
 
-def _index_neighbours(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Pairs of documents (a, b) side by side in one of the index's lists."""
+def _list_neighbours(index: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """Pairs of documents (a, b) side by side in a list.
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            docs, keys = [], []
-            for doc, values in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                mine = _index_keys(np.frombuffer(values.as_buffer(), dtype=np.uint64), percent)
-                keys += mine
-                docs += [doc] * len(mine)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(docs, pa.int64())], names=["key", "doc_id"])
+    ``index`` has a sort key, whose first 4 * RUN bytes name the list, and doc_id.
+    """
 
     def found_rows(rows: list[tuple[int, int | None, bytes | None]]) -> pa.RecordBatch:
         columns = zip(*rows, strict=True) if rows else [()] * 3
@@ -107,15 +105,29 @@ def _index_neighbours(sets: DataFrame, percent: int, scratch: Scratch) -> DataFr
         if key is not None:
             yield found_rows([(doc, None, key)])
 
-    index = sets.select("doc_id", "sketch").mapInArrow(listed, "key binary, doc_id long")
     ordered = index.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-    found = scratch.keep(ordered.mapInArrow(neighbours, "a long, b long, edge binary"), "neighbours")
+    found = scratch.keep(ordered.mapInArrow(neighbours, "a long, b long, edge binary"), name)
     # a list that goes on in the next partition: its last row here meets its first row there
     before = F.lag("a").over(Window.partitionBy(F.substring("edge", 1, 4 * RUN)).orderBy("edge", "a"))
     across = found.where("edge is not null").select("a", before.alias("b")).where("a != b")
     return found.where("edge is null").select("a", "b").union(across.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
 
 
+def _index_neighbours(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs of documents (a, b) side by side in one of the sketch index's lists."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, keys = [], []
+            for doc, values in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                mine = _index_keys(np.frombuffer(values.as_buffer(), dtype=np.uint64), percent)
+                keys += mine
+                docs += [doc] * len(mine)
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(docs, pa.int64())], names=["key", "doc_id"])
+
+    return _list_neighbours(sets.select("doc_id", "sketch").mapInArrow(listed, "key binary, doc_id long"), scratch, "neighbours")
+
+
 def estimated_similarity(one: np.ndarray, other: np.ndarray) -> float:
     """Jaccard similarity of two sets by the sketch of their union."""
     union = np.union1d(one, other)
@@ -158,13 +170,79 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * common >= percent * (sizes[:, None] + sizes - common)
 
 
-def _confirmed(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that tie together what is similar enough within each cluster."""
+def _frequencies(texts: DataFrame) -> np.ndarray:
+    """In how many texts shingles occur, added up over those with the same last bits."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(FREQUENCIES, dtype=np.int64)
+        for batch in batches:
+            for values in shingle_sets(batch.column(0)):
+                np.add.at(counts, values & np.uint64(FREQUENCIES - 1), 1)
+        entries = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(entries), pa.array(counts[entries])], names=["entry", "texts"])
+
+    table = texts.select("text").mapInArrow(count, "entry long, texts long").groupBy("entry").agg(F.sum("texts").alias("texts")).toArrow()
+    frequencies = np.zeros(FREQUENCIES, dtype=np.int64)
+    frequencies[table["entry"].to_numpy()] = table["texts"].to_numpy()
+    return frequencies
+
+
+def rarest_values(values: np.ndarray, frequencies: np.ndarray, percent: int) -> np.ndarray:
+    """So many of a set's rarest values that every set linked with it has one of them among its own."""
+    rank = np.lexsort((values, frequencies[values & np.uint64(FREQUENCIES - 1)]))
+    return values[rank[: len(values) - (len(values) * percent + 99) // 100 + 1]]
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Clusters with the number of blocks that their documents fill."""
     size = members.groupBy("cluster").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
     blocks = F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    return size.select("cluster", blocks.alias("blocks"))
+
+
+def _with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    return rows.join(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id")
+
+
+def _parted(members: DataFrame, docs: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """The members, with clusters of several blocks parted where no link can be.
+
+    Linked documents share one of their rarest shingles. Documents that have only a template
+    in common do not, and fall apart here instead of being compared with each other.
+    """
+    large = _blocks(members).where("blocks > 1").select("cluster")
+    inside = scratch.keep(members.join(large, "cluster", "left_semi"), "large-clusters")
+    if inside.isEmpty():
+        return members
+    texts = _with_texts(inside, docs).select("text", "doc_id", "cluster")
+    frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(texts))
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = zip(shingle_sets(batch.column(0)), batch.column(1).to_numpy(), batch.column(2).to_numpy(), strict=True)
+            for values, doc, cluster in sets:
+                rare = rarest_values(values, frequencies.value, percent)
+                raw = np.zeros((len(rare), 4 * RUN), dtype=np.uint8)
+                raw[:, :8] = (rare ^ mix(np.array([cluster]).view(np.uint64))).view(np.uint8).reshape(-1, 8)
+                keys = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * RUN), len(rare), [None, pa.py_buffer(raw)])
+                yield pa.RecordBatch.from_arrays([keys.cast(pa.binary()), pa.array(np.full(len(rare), doc))], names=["key", "doc_id"])
+
+    pairs = _list_neighbours(texts.mapInArrow(listed, "key binary, doc_id long"), scratch, "rare-neighbours")
+    parts = _members(connected_components(pairs, scratch, "parts")).join(inside.select("doc_id", "n_shingles"), "doc_id")
+    return members.join(large, "cluster", "left_anti").unionByName(parts)
+
+
+def _members(components: DataFrame) -> DataFrame:
+    """Every document of a component, its root included, with the root as cluster."""
+    roots = components.select(F.col("root").alias("doc_id"), F.col("root").alias("cluster")).distinct()
+    return components.select(F.col("node").alias("doc_id"), F.col("root").alias("cluster")).unionByName(roots)
+
+
+def _confirmed(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that tie together what is similar enough within each cluster."""
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = members.join(size.select("cluster", blocks.alias("blocks")), "cluster").select("doc_id", "cluster", "blocks", block.alias("block"))
-    texts = placed.join(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id")
+    placed = members.join(_blocks(members), "cluster").select("doc_id", "cluster", "blocks", block.alias("block"))
+    texts = _with_texts(placed, docs)
     met = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "text"
     )
@@ -207,10 +285,8 @@ def near_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     sets = scratch.keep(sketches.join(firsts, ["doc_id", *same], "left_semi").dropDuplicates(["doc_id"]), "sets")
     likely = _likely(_index_neighbours(sets, percent, scratch), sets, percent / 100 - SLACK)
     clusters = connected_components(likely, scratch, "clusters")
-    members = clusters.select(F.col("node").alias("doc_id"), F.col("root").alias("cluster")).unionByName(
-        clusters.select(F.col("root").alias("doc_id"), F.col("root").alias("cluster")).distinct()
-    )
-    confirmed = _confirmed(members.join(sets.select("doc_id", "n_shingles"), "doc_id"), docs, percent)
+    members = scratch.keep(_members(clusters).join(sets.select("doc_id", "n_shingles"), "doc_id"), "members")
+    confirmed = _confirmed(_parted(members, docs, percent, scratch), docs, percent)
     groups = connected_components(confirmed, scratch, "groups")
     rooted = classes.join(groups, classes["first_id"] == groups["node"], "left").select(*same, F.coalesce("root", "first_id").alias("root"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))

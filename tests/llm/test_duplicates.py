@@ -68,6 +68,19 @@ def test_short_near_copies_are_found_in_a_crowd(spark, percent, common, own, cut
     assert [found[i]["component_id"] for i in range(3100)] == [*range(3000), *range(100)]
 
 
+def test_a_shared_template_is_no_cluster(spark):
+    """Texts that share 70% of their shingles are parted before any are compared; near copies among them stay together."""
+    template = cases.prose(7, 154).split()
+    crowd = [" ".join(template + [f"own{i}x{k}" for k in range(30)]) for i in range(600)]
+    texts = crowd + [text.rsplit(" ", 3)[0] for text in crowd[:50]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    members = docs.selectExpr("doc_id", "0L as cluster", "180L as n_shingles")
+    parts = near_dedup._parted(members, docs, 85, Scratch(spark, "template")).groupBy("cluster").count().collect()
+    assert {(r["cluster"], r["count"]) for r in parts} == {(i, 2) for i in range(50)}
+    found = rows(near_groups(docs, 85))
+    assert [found[i]["component_id"] for i in range(650)] == [*range(600), *range(50)]
+
+
 def test_lists_go_on_across_partitions(spark):
     sketch = bytearray(np.array([5], dtype=np.uint64).tobytes())
     sets = spark.createDataFrame([(i, sketch) for i in range(200)], "doc_id long, sketch binary")
