@@ -6,13 +6,14 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import comparables, market, vins
+from forecourt.operators import comparables, market, retention, vins
 from forecourt.plans.listings import raw_listings
 from forecourt.plans.observations import observations
 from forecourt.sources import read_stage, write_stage
 from forecourt.workspace import new_job_dir
 
 MONTHS_STAGE = "stage3/monthly_prices"
+MILEAGE_STEPS_STAGE = "stage3/mileage_steps"
 
 
 def time_to_sale_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,13 @@ def price_drift_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return market.price_drift(read_stage(spark, path))
 
 
+def value_retention_curves_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per brand, the share of list price that vehicles keep as their mileage grows."""
+    path = posixpath.join(out_dir or new_job_dir(spark, "value_retention"), MILEAGE_STEPS_STAGE)
+    write_stage(retention.mileage_steps(comparables.typed_vehicles(raw_listings(spark, data_dir))), path)
+    return retention.retention_curves(read_stage(spark, path))
+
+
 def vin_spellings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of vins in the feed that are probably one vehicle spelled differently."""
     return vins.vin_spellings(raw_listings(spark, data_dir))

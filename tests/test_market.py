@@ -6,9 +6,11 @@ import statistics
 import numpy as np
 
 from forecourt.operators import market
-from forecourt.operators.comparables import price_vs_comparables
+from forecourt.operators.comparables import price_vs_comparables, typed_vehicles
+from forecourt.operators.retention import mileage_steps, retention_curves
 from forecourt.operators.vins import vin_spellings
-from forecourt.plans.market import price_drift_job
+from forecourt.plans.listings import raw_listings
+from forecourt.plans.market import price_drift_job, value_retention_curves_job
 from forecourt.plans.observations import observations
 
 
@@ -52,3 +54,46 @@ def test_spellings_with_repeated_and_wide_characters(spark):
 def test_a_vehicle_with_a_huge_mileage_is_not_its_own_comparable(spark):
     vehicles = spark.createDataFrame([("a", "B", "M", 1e30, 5.0), ("b", "B", "M", 10.0, 7.0)], "vin string, brand_name string, model_name string, mileage double, ask_price double")
     assert [r["n_comparables"] for r in price_vs_comparables(vehicles).collect()] == [0, 0]
+
+
+def _nearest_falling(shares, weights):
+    """Each value as the least, over starts up to it, of the largest mean from there to an end after it."""
+    sums, total = np.cumsum([0, *np.multiply(shares, weights)]), np.cumsum([0, *weights])
+    n = len(shares)
+    return [min(max((sums[b] - sums[a]) / (total[b] - total[a]) for b in range(i + 1, n + 1)) for a in range(i + 1)) for i in range(n)]
+
+
+def test_retention_curves_are_the_nearest_that_never_rise(spark, tmp_path):
+    dice = np.random.default_rng(3)
+    vehicles = [(b, float(m), float(p), 100.0) for b in "AB" for m, p in zip(dice.integers(0, 60, 150), dice.integers(0, 150, 150), strict=True)]
+    odd = [("C", 5.0, 120.0, 100.0), ("C", 5.0, 80.0, 0.0), ("D", 1.0, 9.0, None), ("D", 1.0, 9.0, float("inf")), ("D", 1.0, 9.0, float("nan"))]
+    table = spark.createDataFrame(vehicles + odd, "brand_name string, mileage double, ask_price double, msrp double")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")  # steps go on across batches
+    try:
+        mileage_steps(table).write.parquet(str(tmp_path / "steps"))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    found = retention_curves(spark.read.parquet(str(tmp_path / "steps"))).orderBy("brand_name", "mileage").collect()
+    assert [tuple(r) for r in found if r["brand_name"] > "B"] == [("C", 5.0, 1, 1.2)]
+    for brand in "AB":
+        rows = [r for r in found if r["brand_name"] == brand]
+        kept = {}
+        for _, mileage, price, _ in (v for v in vehicles if v[0] == brand):
+            kept.setdefault(mileage, []).append(price / 100)
+        assert [(r["mileage"], r["listings"]) for r in rows] == [(m, len(kept[m])) for m in sorted(kept)]
+        expected = _nearest_falling([statistics.fmean(kept[m]) for m in sorted(kept)], [len(kept[m]) for m in sorted(kept)])
+        assert np.allclose([r["share_kept"] for r in rows], expected, rtol=1e-12)
+
+
+def test_retention_curves_keep_each_brands_mean(spark, sf001, tmp_path):
+    vehicles = typed_vehicles(raw_listings(spark, sf001)).where("msrp > 0 and msrp < double('inf')")
+    listings = dict(vehicles.groupBy("brand_name").count().collect())
+    shares = dict(vehicles.selectExpr("brand_name", "ask_price / msrp as s").groupBy("brand_name").avg("s").collect())
+    rows = value_retention_curves_job(spark, sf001, str(tmp_path)).orderBy("brand_name", "mileage").collect()
+    assert {r["brand_name"] for r in rows} == set(shares)
+    for brand, curve in itertools.groupby(rows, key=lambda r: r["brand_name"]):
+        curve = list(curve)
+        assert all(a["share_kept"] >= b["share_kept"] for a, b in itertools.pairwise(curve))
+        total = sum(r["listings"] for r in curve)
+        assert total == listings[brand]
+        assert np.isclose(sum(r["listings"] * r["share_kept"] for r in curve) / total, shares[brand])
