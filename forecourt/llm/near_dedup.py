@@ -45,6 +45,8 @@ LEAST_PERCENT = 80
 SLACK = 0.25
 #: Documents and shingles in a block; all pairs of two blocks are compared in one task.
 BLOCK_DOCS, BLOCK_SHINGLES = 256, 400_000
+#: Clusters of more blocks than this are parted before their documents are compared.
+COMPARED_BLOCKS = 16
 #: Entries of the table that tells common shingles from rare ones.
 FREQUENCIES = 1 << 20
 
@@ -205,12 +207,12 @@ def _with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _parted(members: DataFrame, docs: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """The members, with clusters of several blocks parted where no link can be.
+    """The members, with large clusters parted where no link can be.
 
     Linked documents share one of their rarest shingles. Documents that have only a template
     in common do not, and fall apart here instead of being compared with each other.
     """
-    large = _blocks(members).where("blocks > 1").select("cluster")
+    large = _blocks(members).where(F.col("blocks") > COMPARED_BLOCKS).select("cluster")
     inside = scratch.keep(members.join(large, "cluster", "left_semi"), "large-clusters")
     if inside.isEmpty():
         return members
@@ -219,13 +221,13 @@ def _parted(members: DataFrame, docs: DataFrame, percent: int, scratch: Scratch)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = zip(shingle_sets(batch.column(0)), batch.column(1).to_numpy(), batch.column(2).to_numpy(), strict=True)
-            for values, doc, cluster in sets:
-                rare = rarest_values(values, frequencies.value, percent)
-                raw = np.zeros((len(rare), 4 * RUN), dtype=np.uint8)
-                raw[:, :8] = (rare ^ mix(np.array([cluster]).view(np.uint64))).view(np.uint8).reshape(-1, 8)
-                keys = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * RUN), len(rare), [None, pa.py_buffer(raw)])
-                yield pa.RecordBatch.from_arrays([keys.cast(pa.binary()), pa.array(np.full(len(rare), doc))], names=["key", "doc_id"])
+            salts = mix(batch.column(2).to_numpy().view(np.uint64))
+            lists = [rarest_values(s, frequencies.value, percent) ^ salt for s, salt in zip(shingle_sets(batch.column(0)), salts, strict=True)]
+            raw = np.zeros((sum(map(len, lists)), 4 * RUN), dtype=np.uint8)
+            raw[:, :8] = np.concatenate([*lists, salts[:0]]).view(np.uint8).reshape(-1, 8)
+            keys = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * RUN), len(raw), [None, pa.py_buffer(raw)])
+            doc = np.repeat(batch.column(1).to_numpy(), [len(x) for x in lists])
+            yield pa.RecordBatch.from_arrays([keys.cast(pa.binary()), pa.array(doc, pa.int64())], names=["key", "doc_id"])
 
     pairs = _list_neighbours(texts.mapInArrow(listed, "key binary, doc_id long"), scratch, "rare-neighbours")
     parts = _members(connected_components(pairs, scratch, "parts")).join(inside.select("doc_id", "n_shingles"), "doc_id")

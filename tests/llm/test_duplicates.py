@@ -68,8 +68,9 @@ def test_short_near_copies_are_found_in_a_crowd(spark, percent, common, own, cut
     assert [found[i]["component_id"] for i in range(3100)] == [*range(3000), *range(100)]
 
 
-def test_a_shared_template_is_no_cluster(spark):
+def test_a_shared_template_is_no_cluster(spark, monkeypatch):
     """Texts that share 70% of their shingles are parted before any are compared; near copies among them stay together."""
+    monkeypatch.setattr(near_dedup, "COMPARED_BLOCKS", 1)
     template = cases.prose(7, 154).split()
     crowd = [" ".join(template + [f"own{i}x{k}" for k in range(30)]) for i in range(600)]
     texts = crowd + [text.rsplit(" ", 3)[0] for text in crowd[:50]]
