@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 import pyarrow.parquet as pq
 
 from forecourt.plans import listings_sql, observations_sql, quotes_sql, serving_sql
@@ -73,6 +74,16 @@ def test_delisting_events_restart(spark, sf001, tmp_path):
     assert_same_rows(stream_obs.read_sink(spark, sink, stream_delisting.EVENT_SCHEMA), observations_sql.DELISTING_EVENTS_SQL, sf001)
 
 
+def test_vehicles_are_followed_by_stays():
+    day = 24 * 3600 * 1_000_000
+    rows = [("B", 5, 5, 1, 7, None), ("A", 0, 20, 2, 7, 1.0), ("A", 50, 50, 3, 8, 2.0), ("A", 50, 50, 4, 9, 3.0), ("A", 81, 90, 5, 9, 4.0), ("A", 10, 10, 6, 9, 5.0)]
+    columns = ["vin", "first", "seen", "obs_id", "dealer_id", "ask_price"]
+    stays = stream_delisting.merged_stays(pd.DataFrame([(v, a * day, b * day, *rest) for v, a, b, *rest in rows], columns=columns))
+    found = [(r.vin, r.first // day, r.seen // day, r.obs_id) for r in stays.itertuples()]
+    # exactly 30 days do not part two stays, 31 do
+    assert found == [("A", 0, 50, 4), ("A", 81, 90, 5), ("B", 5, 5, 1)]
+
+
 def test_listing_state_restart(spark, sf001, tmp_path):
     sink = run_twice(spark, tmp_path, sf001, OBSERVATIONS_TABLE, stream_obs.start_listing_state, "received_at")
     schema = spark.read.parquet(os.path.join(sf001, f"{OBSERVATIONS_TABLE}.parquet")).schema
