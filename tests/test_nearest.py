@@ -1,8 +1,11 @@
+import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from forecourt.operators import similar
 from forecourt.operators.nearest import nearest_by_value, nearest_one
 from forecourt.operators.quotes import quote_one, quote_requests
 
@@ -138,3 +141,21 @@ def test_a_lookup_opens_two_files_at_most_and_equals_the_scan(spark, tmp_path):
     empty = RangeTable(spark, str(tmp_path / "e"), "mileage")
     empty.write(served.limit(0))
     assert quote_one(empty.around(7.0), 7.0).first()["matched_vin"] is None
+
+
+def test_similar_listings_visit_few_boxes(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    fields = lambda n: np.stack([rng.integers(0, 150_000, n), rng.integers(15_000, 45_000, n), rng.integers(0, 150, n)], axis=1)
+    vehicles, asked = fields(30_000), fields(300)
+    vehicles[:20] = vehicles[0]  # more equal vehicles than are asked for
+    asked[0] = vehicles[0]
+    served = pd.DataFrame(vehicles, columns=similar.FIELDS).assign(vin=[f"V{i:05d}" for i in range(len(vehicles))], price=1.0, predicted_price=2.0)
+    requests = pd.DataFrame(asked.astype(str), columns=similar.FIELDS).assign(request_id=range(len(asked)), ask_price="20000")
+    found = similar.similar_listings(spark.createDataFrame(requests), spark.createDataFrame(served), str(tmp_path)).toPandas()
+    for i, place in enumerate(asked):
+        distance = (np.abs(vehicles - place) * similar.WEIGHTS).sum(axis=1)
+        best = np.lexsort((served["vin"], vehicles[:, 0], distance))[:5]
+        mine = found[found["request_id"] == i].sort_values("rank")
+        assert mine["vin"].tolist() == served["vin"][best].tolist()
+        assert mine["distance"].tolist() == distance[best].tolist()
+    assert spark.read.parquet(str(tmp_path / "box_visits")).count() < 4 * len(asked)
