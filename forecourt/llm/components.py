@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from forecourt.llm.tables import Scratch
 
 
-def _towards_smallest(links: DataFrame) -> DataFrame:
-    """Link every neighbour of a node (and the node) to the smallest of them."""
-    smallest = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    return links.join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node is either a root or hangs on one root alone."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionByName(links.select(F.col("b").alias("node"), F.lit(0).alias("up")))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("links"))
+    return nodes.where("up > 0 and links > 1").isEmpty()
 
 
 def connected_components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
@@ -24,15 +25,14 @@ def connected_components(links: DataFrame, scratch: Scratch, name: str) -> DataF
     links = scratch.keep(
         links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), f"{name}-0"
     )
-    state, turn = None, 0
-    while True:
-        seen = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.col("b").cast("decimal(38,0)"))).first()
-        if seen == state or not seen[0]:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state, turn = seen, turn + 1
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _towards_smallest(both).where("a > b").distinct()
+    turn = 0
+    while not _are_stars(links):
+        turn += 1
+        # large star: what hangs on a node moves to the smallest neighbour of that node, or stays
+        smallest = links.select("b", F.col("b").alias("low")).unionByName(links.select(F.col("a").alias("b"), F.col("b").alias("low")))
+        large = links.join(smallest.groupBy("b").agg(F.min("low").alias("low")), "b").select("a", F.col("low").alias("b")).distinct()
+        # small star: a node and the smaller ones that it hangs on move to the smallest of these
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        stars = small.unionByName(lowest.select("a", F.col("low").alias("b"))).where("a > b").distinct()
-        links = scratch.keep(stars, f"{name}-{turn}")
+        small = large.join(lowest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        links = scratch.keep(small.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct(), f"{name}-{turn}")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -240,26 +240,37 @@ def _members(components: DataFrame) -> DataFrame:
     return components.select(F.col("node").alias("doc_id"), F.col("root").alias("cluster")).unionByName(roots)
 
 
+def _lowest_tied(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each document, the smallest id that it is linked with over any path."""
+    lowest = ids.copy()
+    while True:
+        lower = np.where(linked, lowest, np.iinfo(np.int64).max).min(axis=1)
+        if (lower >= lowest).all():
+            return lowest
+        lowest = np.minimum(lower, lowest)
+
+
 def _confirmed(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that tie together what is similar enough within each cluster."""
+    """Links (a, b) that tie together what is similar enough within each cluster.
+
+    A block's documents are tied where it is compared with itself. Two blocks add only links
+    between what is not tied within either of them.
+    """
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     placed = members.join(_blocks(members), "cluster").select("doc_id", "cluster", "blocks", block.alias("block"))
     texts = _with_texts(placed, docs)
     met = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "text"
+        "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "text"
     )
 
     def compare(group: pa.Table) -> pa.Table:
         ids = group["doc_id"].to_numpy()
         linked = linked_sets(list(shingle_sets(group["text"])), percent)
-        lowest = ids.copy()
-        while True:
-            lower = np.where(linked, lowest, np.iinfo(np.int64).max).min(axis=1)
-            if (lower >= lowest).all():
-                break
-            lowest = np.minimum(lower, lowest)
-        tied = lowest < ids
-        return pa.table({"a": ids[tied], "b": lowest[tied]})
+        lowest = _lowest_tied(linked, ids)
+        block = group["block"].to_numpy()
+        known = ids if group["low"][0] == group["high"][0] else _lowest_tied(linked & (block[:, None] == block), ids)
+        ties = np.unique(np.stack([known, lowest])[:, lowest < known], axis=1)
+        return pa.table({"a": ties[0], "b": ties[1]})
 
     return met.groupBy("cluster", "low", "high").applyInArrow(compare, "a long, b long")
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from forecourt.llm import near_dedup, repeats
+from forecourt.llm.components import connected_components
 from forecourt.llm.exact_dedup import exact_groups
 from forecourt.llm.near_dedup import near_groups
 from forecourt.llm.tables import Scratch
@@ -82,6 +83,31 @@ def test_a_shared_template_is_no_cluster(spark, monkeypatch):
     assert [found[i]["component_id"] for i in range(650)] == [*range(600), *range(50)]
 
 
+def test_links_of_a_large_group_grow_with_its_documents(spark, monkeypatch):
+    """Near copies in twelve blocks are tied once each, not once for every other block."""
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 25)
+    text = cases.prose(8, 100).split()
+    copies = [" ".join(text[:i % 90] + [f"own{i}"] + text[i % 90 + 1 :]) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    members = docs.selectExpr("doc_id", "0L as cluster", "96L as n_shingles")
+    links = near_dedup._confirmed(members, docs, 80)
+    assert 299 <= links.count() <= 300 + 12 * 11 / 2
+    groups = connected_components(links, Scratch(spark, "links"), "groups").collect()
+    assert sorted(map(tuple, groups)) == [(i, 0) for i in range(1, 300)]
+
+
+def test_components_of_paths_and_random_links(spark):
+    rng = np.random.default_rng(5)
+    path = rng.permutation(200)
+    links = [*zip(path, path[1:]), *(200 + rng.integers(0, 300, (200, 2)))]
+    root = np.arange(500)
+    for _ in root:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    found = connected_components(spark.createDataFrame([(int(a), int(b)) for a, b in links], "a long, b long"), Scratch(spark, "paths"), "all")
+    assert sorted(map(tuple, found.collect())) == [(i, r) for i, r in enumerate(root.tolist()) if i != r]
+
+
 def test_lists_go_on_across_partitions(spark):
     sketch = bytearray(np.array([5], dtype=np.uint64).tobytes())
     sets = spark.createDataFrame([(i, sketch) for i in range(200)], "doc_id long, sketch binary")
