@@ -16,23 +16,23 @@ UNIT_BITS = 30
 LOWEST_BIN, INFINITE, MINUS_INFINITE = -30, 1000, 1001
 #: One line of a group's ledger: the amount of a measure in one bin.
 LEDGER = "stock_num string, measure string, bin int, amount long"
+#: The columns of a cleaned listing that are added up.
+_MEASURES = ("ask_price", "mileage")
 
 
 def exact_parts(value: Column) -> Column:
-    """A double as an array of (bin, amount); NULL and NaN have no parts."""
-    top = F.greatest(F.floor(F.log2(F.abs(value)) / UNIT_BITS).cast("int"), F.lit(LOWEST_BIN + 2))
-    parts, rest = [], value
-    for i in range(3):  # a double has 53 bits, which lie in three units at most
-        unit = F.pow(F.lit(2.0), (top - i) * UNIT_BITS)
-        amount = (rest / unit).cast("long")
-        parts.append(F.struct((top - i).alias("bin"), amount.alias("amount")))
-        rest = rest - amount * unit
-    endless = F.struct(F.when(value > 0, INFINITE).otherwise(MINUS_INFINITE).alias("bin"), F.lit(1).cast("long").alias("amount"))
-    none = F.array().cast("array<struct<bin: int, amount: bigint>>")
-    return (
-        F.when(value.isNull() | F.isnan(value) | (value == 0), none)
-        .when(F.abs(value) == float("inf"), F.array(endless)).otherwise(F.array(*parts))
-    )
+    """A double as an array of three (bin, amount), from its highest bin down; the amounts of NULL, NaN and zero are 0."""
+    size, endless = F.abs(value), F.abs(value) == float("inf")
+    rest = F.when((size > 0) & (size < float("inf")), value)
+    top = F.greatest(F.floor(F.log2(F.abs(rest)) / UNIT_BITS).cast("int"), F.lit(LOWEST_BIN + 2))
+    unit, amounts = F.pow(F.lit(2.0), top * UNIT_BITS), []
+    for _ in range(3):  # a double has 53 bits, which lie in three units at most
+        amounts.append((rest / unit).cast("long"))
+        rest, unit = rest - amounts[-1] * unit, unit / 2.0**UNIT_BITS
+    # the first part of an infinity counts it, the others stay empty
+    highest = F.when(endless, F.when(value > 0, INFINITE).otherwise(MINUS_INFINITE)).otherwise(top)
+    amounts[0] = F.coalesce(amounts[0], endless.cast("long"))
+    return F.array(*[F.struct((highest - i).alias("bin"), F.coalesce(a, F.lit(0)).alias("amount")) for i, a in enumerate(amounts)])
 
 
 def exact_total(parts: Column) -> Column:
@@ -48,27 +48,31 @@ def exact_total(parts: Column) -> Column:
     )
 
 
-def _entries(listings: DataFrame, sign: int) -> DataFrame:
-    """Ledger lines of cleaned listings, counted in (1) or out (-1)."""
-    def lines(measure: str, parts: Column) -> Column:
-        return F.transform(parts, lambda p: F.struct(F.lit(measure).alias("measure"), p["bin"].alias("bin"), (p["amount"] * sign).alias("amount")))
-
-    one = F.array(F.struct(F.lit(0).alias("bin"), F.lit(1).cast("long").alias("amount")))
-    measures = F.concat(
-        lines("rows", one), lines("vins", F.filter(one, lambda p: F.col("vin").isNotNull())),
-        lines("ask_price", exact_parts(F.col("ask_price"))), lines("mileage", exact_parts(F.col("mileage"))),
-    )
-    return listings.select("stock_num", F.inline(measures)).filter("amount != 0")
-
-
 def add_up(ledger: DataFrame) -> DataFrame:
     """One line for each stock number, measure and bin; lines that cancel out go."""
     return ledger.groupBy("stock_num", "measure", "bin").agg(F.sum("amount").alias("amount")).filter("amount != 0")
 
 
 def stock_changes(removed: DataFrame, added: DataFrame) -> DataFrame:
-    """Ledger lines for cleaned listings that went and came. A listing found in both leaves no trace."""
-    return add_up(_entries(removed, -1).unionByName(_entries(added, 1)))
+    """Ledger lines for cleaned listings that went and came. A listing found in both leaves no trace.
+
+    Listings are added up per stock number before they become lines, so those that stayed as
+    they were make none.
+    """
+    def signed(listings: DataFrame, sign: int) -> DataFrame:
+        return listings.select("stock_num", "vin", *_MEASURES, F.lit(sign).cast("long").alias("sign"))
+
+    def line(measure: str, which: Column, amount: str) -> Column:
+        return F.struct(F.lit(measure).alias("measure"), which.alias("bin"), F.col(amount).alias("amount"))
+
+    listings = signed(removed, -1).unionByName(signed(added, 1)).withColumns({m: exact_parts(F.col(m)) for m in _MEASURES})
+    parts = [(m, i) for m in _MEASURES for i in range(3)]
+    totals = listings.groupBy("stock_num", *[F.col(m)[0]["bin"].alias(m) for m in _MEASURES]).agg(
+        F.sum("sign").alias("rows"), F.sum(F.when(F.col("vin").isNotNull(), F.col("sign"))).alias("vins"),
+        *[F.sum(F.col(m)[i]["amount"] * F.col("sign")).alias(f"{m}_{i}") for m, i in parts],
+    )
+    lines = [line(count, F.lit(0), count) for count in ("rows", "vins")] + [line(m, F.col(m) - i, f"{m}_{i}") for m, i in parts]
+    return add_up(totals.select("stock_num", F.inline(F.array(*lines))).filter("amount != 0"))
 
 
 def summary_from_ledger(ledger: DataFrame) -> DataFrame:

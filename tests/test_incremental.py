@@ -106,6 +106,21 @@ def test_exact_sums_forget_what_was_taken_out(spark):
         assert r["total"] == r["x"]
 
 
+def test_stock_changes_add_listings_up_before_making_ledger_lines(spark, capsys):
+    schema = "stock_num string, vin string, ask_price double, mileage double"
+    before = [("S", f"vin {i}", i + 0.1, float(i)) for i in range(50)] + [("T", None, math.inf, math.nan), (None, "a", None, -0.5)]
+    after = [*before[1:], ("T", "b", 3.0, 0.0)]
+    changes = exact_sums.stock_changes(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema))
+    capsys.readouterr()
+    changes.explain()
+    assert "HashAggregate" in capsys.readouterr().out.split("Generate", 1)[1]
+    totals = {}
+    for r in changes.collect():
+        totals[r["stock_num"], r["measure"]] = totals.get((r["stock_num"], r["measure"]), 0) + r["amount"] * Fraction(2) ** (30 * r["bin"])
+    assert totals == {("S", "rows"): -1, ("S", "vins"): -1, ("S", "ask_price"): -Fraction(0.1),
+                      ("T", "rows"): 1, ("T", "vins"): 1, ("T", "ask_price"): 3}
+
+
 def test_bucketed_table_versions(spark, tmp_path):
     table = BucketedTable(spark, str(tmp_path / "t"), "id long, note string", "id", buckets=4)
     assert (table.version(), table.read().count()) == (0, 0)
