@@ -138,6 +138,35 @@ def test_tuning_selects_the_lowest_cross_validated_error(spark, sf0001, out_dir)
     assert all(r["cv_rmse"] < label_sd for r in rows)
 
 
+def test_large_tables_are_fitted_on_few_weighted_rows(spark, tmp_path):
+    listings = spark.range(6000).selectExpr(
+        "concat('VIN', id) vin", "1e4D * (id % 4) mileage", "3e4D + 7e3D * (id % 3) msrp", "10D * (id % 5) days_on_market",
+        "2e4D - 3e3D * (id % 4) + 2e3D * (id % 3) - 150D * (id % 5) + pmod(hash(id), 5000) label",
+    )
+    single, grouped = model.training_set(listings, 4), model.training_set(listings, 4, max_rows=300)
+    assert single.rows.count() == 6000
+    assert grouped.rows.count() <= 300 + 4 * 3 * 5
+
+    # without chance in the choice of rows, both give the same forest
+    scored = listings
+    for name, laid_out in {"a": single, "b": grouped}.items():
+        scored = model.predict_price(model.fit_training_set(laid_out, 7, bootstrap=False), scored, name)
+    assert scored.filter("abs(a - b) > 1e-6").count() == 0
+    assert scored.select("a").distinct().count() > 10
+
+    # no listing is left out, not even one without mileage
+    partly = listings.withColumn("mileage", F.expr("if(label % 10 < 1, null, mileage)"))
+    partly = partly.withColumn("msrp", F.lit(3e4))
+    laid_out = model.training_set(partly, 4, max_rows=300)
+    weighted = laid_out.rows.selectExpr("sum(weight)", "sum(weight * label)").first()
+    assert tuple(weighted) == pytest.approx((6000, listings.agg(F.sum("label")).first()[0]))
+
+    # such a model can be saved, and gives no prediction where a feature is missing
+    model.save_model(model.fit_training_set(laid_out, numTrees=3), str(tmp_path / "model"))
+    scored = model.predict_price(model.load_model(str(tmp_path / "model")), partly)
+    assert scored.filter("(mileage is null) != (predicted_price is null)").count() == 0
+
+
 def test_price_ranges_hold_nine_in_ten_untouched_listings(spark, sf001, tmp_path):
     found = training.price_ranges_job(spark, sf001, str(tmp_path)).toPandas()
     test = found[~found.is_train]
